@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import amounts
 from spendlens.functions.text import code_as_text as code_text
-from spendlens.operators import aggregate, filters, order, prepare, scope
-from spendlens.plans import reports
+from spendlens.operators import aggregate, filters, order, prepare, quality, scope, versions
+from spendlens.plans import report_sets, reports
 from spendlens.plans.base import ROW_KEY, dashboard_base, notebook_base
 from spendlens.schema import (
     AGENCY,
@@ -33,7 +33,11 @@ from spendlens.schema import (
     COUNT,
     TXN_KEY,
 )
-from spendlens.sources.tables import read_extracts, read_table
+from spendlens.session import scratch_folder
+from spendlens.sources import extracts, sinks
+from spendlens.sources.tables import read_extracts, read_table, table_path
+from spendlens.sources.versioned import VersionedTable
+from spendlens.streaming import jobs as streaming
 
 # Sample search used by the keyword jobs: comma-separated regular expressions.
 SAMPLE_KEYWORDS = "cloud, ,help.*desk,étude,widget"
@@ -321,3 +325,161 @@ def approx_distinct_recipients_by_agency(spark: SparkSession, root: str) -> Data
 
 def approx_obligation_quantiles_by_agency(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_obligation_quantiles_by_agency(_notebook(spark, root))
+
+
+# ---------------------------------------------------------------- report sets
+
+
+def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "dashboard")
+    return report_sets.run_dashboard(
+        spark, table_path(root, "naics_extract"), table_path(root, "psc_extract"), None, 3, out
+    )
+
+
+def notebook_reports(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "notebook")
+    return report_sets.run_notebook(
+        spark,
+        table_path(root, "naics_extract"),
+        table_path(root, "psc_extract"),
+        table_path(root, "subawards"),
+        row_key=ROW_KEY,
+        out_root=out,
+    )
+
+
+def export_report(spark: SparkSession, root: str) -> DataFrame:
+    report = reports.agency_spending(_dashboard(spark, root))
+    name = report_sets.DASHBOARD_NAMES["agency_spending"]
+    path, rows = sinks.export_report(report, scratch_folder(spark, "export"), name, report_sets.DASHBOARD_LABELS["agency_spending"])
+    return spark.createDataFrame([(name, path, rows)], "name string, path string, row_count bigint")
+
+
+def export_bundle(spark: SparkSession, root: str) -> DataFrame:
+    report_set = report_sets.dashboard_reports(*read_extracts(spark, root))
+    named = {report_sets.DASHBOARD_NAMES[n]: df for n, df in report_set.items()}
+    return sinks.export_bundle(spark, named, scratch_folder(spark, "bundle"))
+
+
+# ---------------------------------------------------------------- raw download files
+
+
+def _landed(spark: SparkSession, root: str, fmt: str | None) -> tuple[str, DataFrame]:
+    files = read_table(spark, root, "extract_files")
+    if fmt is not None:
+        files = files.where(F.col("file_format") == fmt)
+    folder = scratch_folder(spark, "downloads")
+    extracts.write_files(files, folder)
+    return folder, files
+
+
+def read_csv_extract(spark: SparkSession, root: str) -> DataFrame:
+    folder, _ = _landed(spark, root, "csv")
+    return extracts.read_csv_extract(spark, folder)
+
+
+def read_xlsx_extract(spark: SparkSession, root: str) -> DataFrame:
+    folder, _ = _landed(spark, root, "xlsx")
+    return extracts.read_xlsx_extract(spark, folder)
+
+
+def load_extract(spark: SparkSession, root: str) -> DataFrame:
+    folder, _ = _landed(spark, root, None)
+    return extracts.load_extract(spark, folder)
+
+
+def ingest_extract_files(spark: SparkSession, root: str) -> DataFrame:
+    folder, files = _landed(spark, root, None)
+    records = extracts.decoded_records(spark, folder, extracts.DOWNLOAD_COLUMNS)
+    staged, quarantine = extracts.stage_transactions(records, files.select("file_id", "file_name"))
+    out = scratch_folder(spark, "staging")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    staged.write.mode("overwrite").parquet(f"{out}/transactions")
+    return spark.read.parquet(f"{out}/transactions")
+
+
+def validate_extract_schema(spark: SparkSession, root: str) -> DataFrame:
+    folder, files = _landed(spark, root, None)
+    checks = extracts.validate_files(spark, folder)
+    ids = files.select("file_id", F.col("file_name").alias("source_file"))
+    return checks.join(ids, "source_file").select(
+        "file_id", F.col("source_file").alias("file_name"), "missing_columns", "extra_columns", "data_rows", "short_rows", "status"
+    ).orderBy("file_id")
+
+
+# ---------------------------------------------------------------- versions and quality
+
+
+def upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
+    naics, psc = read_extracts(spark, root)
+    table = VersionedTable(spark, scratch_folder(spark, "transactions"))
+    table.merge(naics)
+    table.merge(psc)
+    return table.current()
+
+
+def transaction_corrections(spark: SparkSession, root: str) -> DataFrame:
+    naics, psc = read_extracts(spark, root)
+    return versions.transaction_corrections(prepare.combine_extracts(naics, psc))
+
+
+def quarantine_unparseable_amounts(spark: SparkSession, root: str) -> DataFrame:
+    rows = quality.unparseable_amounts(_tagged(spark, root)).select(*ROW_ID, F.col(RAW_AMOUNT).alias("raw_amount"))
+    out = scratch_folder(spark, "quarantine")
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def amount_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.amount_quality(_tagged(spark, root))
+
+
+def extract_overlap_summary(spark: SparkSession, root: str) -> DataFrame:
+    naics, psc = read_extracts(spark, root)
+    return versions.overlap_summary(naics, psc, ROW_KEY)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _download_streams(spark: SparkSession, root: str) -> DataFrame:
+    naics = streaming.download_stream(spark, root, "naics_extract.parquet")
+    psc = streaming.download_stream(spark, root, "psc_extract.parquet")
+    return streaming.stacked(naics, psc)
+
+
+def streaming_agency_spending(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_folder(spark, "stream-agency-totals")
+    query = streaming.start_agency_totals(_download_streams(spark, root), f"{run}/out", f"{run}/checkpoint", True)
+    streaming.wait(query)
+    return streaming.latest_snapshot(spark, f"{run}/out").orderBy(*scope.RANK_ORDER)
+
+
+def streaming_keyword_alerts(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_folder(spark, "stream-keyword-alerts")
+    query = streaming.start_keyword_alerts(
+        _download_streams(spark, root), SAMPLE_KEYWORDS, [*ROW_ID, DESCRIPTION], f"{run}/out", f"{run}/checkpoint", True
+    )
+    streaming.wait(query)
+    return streaming.rows_from_sink(spark, f"{run}/out")
+
+
+def streaming_distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_folder(spark, "stream-distinct")
+    naics = streaming.download_stream(spark, root, "naics_extract.parquet")
+    psc = streaming.download_stream(spark, root, "psc_extract.parquet")
+    rows = naics.unionByName(psc.select(*naics.columns))
+    query = streaming.start_distinct_rows(rows, f"{run}/out", f"{run}/checkpoint", ROW_KEY, True)
+    streaming.wait(query)
+    return streaming.rows_from_sink(spark, f"{run}/out")
+
+
+def streaming_upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_folder(spark, "stream-upsert")
+    naics = streaming.download_stream(spark, root, "naics_extract.parquet")
+    psc = streaming.download_stream(spark, root, "psc_extract.parquet")
+    table = VersionedTable(spark, f"{run}/table")
+    query = streaming.start_upsert(naics.unionByName(psc.select(*naics.columns)), table, f"{run}/checkpoint", True)
+    streaming.wait(query)
+    return table.current()

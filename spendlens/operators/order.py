@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.session import checkpointed
+from spendlens.session import scratch_folder
 
 # A sort key: a column name with "asc" or "desc", or a ready Column.
 SortKey = tuple[str, str] | Column
@@ -38,13 +38,18 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number"
     """Add the 1-based place of each row in the given order.
 
     The rows are range-partitioned and sorted, tagged with an increasing id,
-    and checkpointed so their partitioning is fixed. One small aggregate counts
-    the rows of each sorted partition; a running sum of those counts (one row
-    per partition) gives every partition its offset. No task ever holds more
-    than its own sorted partition, however long the report is.
+    and written once as a table under the session's checkpoint folder, which
+    fixes the ids and cuts the lineage. One small aggregate counts the rows of
+    each sorted partition; a running sum over those counts (one row per
+    partition) gives each partition its offset. No task ever holds more than
+    its own sorted partition, however long the report is, and the input is
+    computed exactly once.
     """
+    spark = df.sparkSession
     tagged = df.orderBy(*sort_columns(keys)).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = checkpointed(tagged)
+    folder = scratch_folder(spark, "numbered")
+    tagged.write.parquet(folder)
+    tagged = spark.read.parquet(folder)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

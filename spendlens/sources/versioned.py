@@ -1,0 +1,70 @@
+"""A transaction table kept as numbered Parquet versions.
+
+Each merge writes a complete new version ``root/v=<n>`` next to the previous
+one and never rewrites the version it reads, so a failed or repeated write
+leaves earlier versions intact. A version counts once its ``_SUCCESS``
+marker exists; the current table is the highest such version. Writing
+version ``n`` again (a replayed batch) overwrites it with the same content.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendlens.operators.versions import merge_latest
+from spendlens.schema import MODIFIED, TXN_KEY
+
+_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, key: str = TXN_KEY, modified: str = MODIFIED):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.modified = modified
+
+    def _fs_and_root(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        fs, root, jvm = self._fs_and_root()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{version:08d}"
+
+    def current(self) -> DataFrame | None:
+        committed = self.versions()
+        return self.spark.read.parquet(self.path(committed[-1])) if committed else None
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
+
+    def merge(self, updates: DataFrame, version: int | None = None) -> int:
+        """Merge rows in: per key the row with the latest modification time wins.
+
+        ``version`` names the version to write (a stream passes its batch id, so
+        a replayed batch rewrites the same version from the same input); by
+        default the next one. The merge reads the latest committed version
+        below it.
+        """
+        committed = self.versions()
+        target_version = version if version is not None else (committed[-1] + 1 if committed else 1)
+        below = [v for v in committed if v < target_version]
+        current = self.spark.read.parquet(self.path(below[-1])) if below else None
+        if current is not None:
+            updates = updates.select(*current.columns)
+        self.write(merge_latest(current, updates, self.key, self.modified), target_version)
+        return target_version
