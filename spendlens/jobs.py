@@ -52,7 +52,7 @@ def _dashboard(spark: SparkSession, root: str, keywords: str | None = None) -> D
 
 def _notebook(spark: SparkSession, root: str) -> DataFrame:
     naics, psc = read_extracts(spark, root)
-    return notebook_base(naics, psc, row_key=ROW_KEY)
+    return notebook_base(naics, psc, narrow=True)
 
 
 def _tagged(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +344,6 @@ def notebook_reports(spark: SparkSession, root: str) -> DataFrame:
         table_path(root, "naics_extract"),
         table_path(root, "psc_extract"),
         table_path(root, "subawards"),
-        row_key=ROW_KEY,
         out_root=out,
     )
 
@@ -437,7 +436,7 @@ def amount_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_overlap_summary(spark: SparkSession, root: str) -> DataFrame:
     naics, psc = read_extracts(spark, root)
-    return versions.overlap_summary(naics, psc, ROW_KEY)
+    return versions.overlap_summary(naics, psc)
 
 
 # ---------------------------------------------------------------- streaming
@@ -453,7 +452,7 @@ def streaming_agency_spending(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_folder(spark, "stream-agency-totals")
     query = streaming.start_agency_totals(_download_streams(spark, root), f"{run}/out", f"{run}/checkpoint", True)
     streaming.wait(query)
-    return streaming.latest_snapshot(spark, f"{run}/out").orderBy(*scope.RANK_ORDER)
+    return streaming.latest_snapshot(spark, f"{run}/out").orderBy(*scope.rank_order())
 
 
 def streaming_keyword_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -470,7 +469,7 @@ def streaming_distinct_transactions(spark: SparkSession, root: str) -> DataFrame
     naics = streaming.download_stream(spark, root, "naics_extract.parquet")
     psc = streaming.download_stream(spark, root, "psc_extract.parquet")
     rows = naics.unionByName(psc.select(*naics.columns))
-    query = streaming.start_distinct_rows(rows, f"{run}/out", f"{run}/checkpoint", ROW_KEY, True)
+    query = streaming.start_distinct_rows(rows, f"{run}/out", f"{run}/checkpoint", True)
     streaming.wait(query)
     return streaming.rows_from_sink(spark, f"{run}/out")
 

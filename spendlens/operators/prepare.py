@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import amounts
+from spendlens.functions.rows import FINGERPRINT, fingerprint
 from spendlens.functions.text import code_as_text as code_text
 from spendlens.schema import AMOUNT, NAICS, NO_SET_ASIDE, RAW_AMOUNT, SET_ASIDE, SOURCE
 
@@ -40,21 +41,23 @@ def combine_extracts(
 def combine_extracts_distinct(
     naics: DataFrame,
     psc: DataFrame | None = None,
-    columns: Sequence[str] | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stack both downloads and keep each distinct whole row once.
 
-    Rows are compared on every column, NULL equal to NULL, text exactly. When
-    ``columns`` is given only those columns are kept and compared; pass it only
-    when they identify a row (for example the transaction id together with its
-    modification time), so that narrower rows cross the deduplication shuffle.
+    Rows are compared on every column, NULL equal to NULL, text exactly. With
+    ``keep`` the result has only those columns: the others still take part in
+    the comparison, through a 96-bit fingerprint, so only the kept columns and
+    the fingerprint cross the deduplication shuffle.
     """
     df = combine_extracts(naics, psc)
-    if columns is not None:
-        df = df.select(*columns)
-    # A grouping with no aggregate buffers stays a hash aggregate with a
-    # map-side partial step, so repeats inside one input split collapse early.
-    return df.distinct()
+    if keep is None:
+        # A grouping with no aggregate buffers stays a hash aggregate with a
+        # map-side partial step, so repeats inside one input split collapse early.
+        return df.distinct()
+    kept = [c for c in keep if c in df.columns]
+    others = [c for c in df.columns if c not in kept]
+    return df.select(*kept, *fingerprint(others)).distinct().drop(*FINGERPRINT)
 
 
 def coerce_amount(df: DataFrame, col: str = RAW_AMOUNT, out: str = AMOUNT) -> DataFrame:

@@ -8,19 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import row_count, total
 from spendlens.functions.text import code_as_text
 from spendlens.schema import AGENCY, AMOUNT, COUNT, FIXED_AGENCIES, NAICS, PRIME_UEI, RECIPIENT_UEI, TOTAL
 
-# Agency ranking: total descending, then count descending, then name; NULLs last.
-RANK_ORDER = [
-    F.col(TOTAL).desc_nulls_last(),
-    F.col(COUNT).desc_nulls_last(),
-    F.col(AGENCY).asc_nulls_last(),
-]
+def rank_order() -> list[Column]:
+    """Agency ranking: total descending, then count descending, then name; NULLs last."""
+    return [F.col(TOTAL).desc_nulls_last(), F.col(COUNT).desc_nulls_last(), F.col(AGENCY).asc_nulls_last()]
 
 
 def agency_totals(base: DataFrame, keep_null: bool = True, amount: str = AMOUNT) -> DataFrame:
@@ -35,7 +32,7 @@ def rank_top(totals: DataFrame, k: int = 3) -> DataFrame:
     The ``rank <= k`` filter lets Spark limit every split to k rows before the
     single-partition ranking step, so only k rows per split move.
     """
-    w = Window.orderBy(*RANK_ORDER)
+    w = Window.orderBy(*rank_order())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("rank", AGENCY, TOTAL, COUNT)
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.rows import FINGERPRINT, fingerprint
 from spendlens.schema import MODIFIED, RAW_AMOUNT, TXN_KEY
 
 
@@ -61,15 +62,16 @@ def overlap_summary(left: DataFrame, right: DataFrame, columns: Sequence[str] |
                     left_name: str = "naics", right_name: str = "psc") -> DataFrame:
     """How far two downloads overlap, in distinct rows and in raw rows.
 
-    Both sides are stacked with a side tag and grouped once by the row (all
-    columns, or ``columns`` when those identify a row); each distinct row then
-    knows how often it occurs on each side.
+    Both sides are stacked with a side tag and grouped once by the whole row
+    (all columns, or ``columns``); each distinct row then knows how often it
+    occurs on each side. The row is represented by its 96-bit fingerprint, so
+    the shuffle carries two numbers per row instead of the row.
     """
-    cols = list(columns) if columns is not None else list(left.columns)
-    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    cols = sorted(columns) if columns is not None else sorted(left.columns)
+    tagged = left.select(*fingerprint(cols), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*fingerprint(cols), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    rows = tagged.groupBy(*cols).agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
+    rows = tagged.groupBy(*FINGERPRINT).agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
     category = (
         F.when((F.col("_nl") > 0) & (F.col("_nr") > 0), F.lit("both"))
         .when(F.col("_nl") > 0, F.lit(f"{left_name}_only"))

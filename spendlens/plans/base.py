@@ -20,8 +20,8 @@ from spendlens.operators.filters import filter_keywords
 from spendlens.operators.prepare import combine_extracts, combine_extracts_distinct
 from spendlens.schema import AGENCY, AMOUNT, DESCRIPTION, MODIFIED, RAW_AMOUNT, REPORT_COLUMNS, TXN_KEY
 
-# Columns that identify a whole download row: a transaction id and the time
-# its record last changed. Rows equal in both are copies of each other.
+# A transaction id and the time its record last changed: within one download,
+# rows equal in both are copies of each other.
 ROW_KEY = (TXN_KEY, MODIFIED)
 
 
@@ -48,20 +48,18 @@ def dashboard_base(
 def notebook_base(
     naics: DataFrame,
     psc: DataFrame | None = None,
-    row_key: Sequence[str] | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
-    """Distinct rows of both downloads with a parsed, non-NULL ``amount``.
+    """Distinct whole rows of both downloads with a parsed, non-NULL ``amount``.
 
-    Without ``row_key`` every column takes part in the comparison. With it
-    (columns that identify a whole row) only those columns and the ones the
-    reports read cross the deduplication shuffle; the result is the same
-    whenever rows equal on ``row_key`` are equal everywhere.
+    Every column takes part in the comparison. With ``narrow`` only the row
+    identity and the columns the reports read are kept; the other columns are
+    compared through a fingerprint, so narrower rows cross the shuffle.
     """
-    stacked_cols = set(naics.columns) | set(psc.columns if psc is not None else [])
-    columns = None
-    if row_key is not None and all(c in stacked_cols for c in row_key):
-        columns = [c for c in list(row_key) + [c for c in REPORT_COLUMNS if c != DESCRIPTION] if c in stacked_cols]
-    df = combine_extracts_distinct(naics, psc, columns)
+    keep = None
+    if narrow:
+        keep = list(ROW_KEY) + [c for c in REPORT_COLUMNS if c != DESCRIPTION]
+    df = combine_extracts_distinct(naics, psc, keep)
     _require(df, RAW_AMOUNT, AGENCY)
     df = df.withColumn(AMOUNT, parse_amount(RAW_AMOUNT))
     return df.where(df[AMOUNT].isNotNull())

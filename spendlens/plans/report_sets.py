@@ -201,16 +201,16 @@ def notebook_reports(
     year: int = DEFAULT_YEAR,
     psc_code: str = DEFAULT_PSC,
     k: int = 3,
-    row_key: tuple[str, ...] | None = None,
+    narrow: bool = False,
 ) -> dict[str, DataFrame]:
     """The notebook's fourteen reports over the deduplicated base.
 
     The subcontracting report runs only when ``subs`` is given. ``agencies``
     is the fixed pool of the set-aside share and the scope of the buying
-    method reports. ``row_key`` (columns identifying a whole row, such as
-    ``plans.base.ROW_KEY``) narrows the deduplication shuffle.
+    method reports. ``narrow`` keeps only the columns the reports read through
+    the deduplication shuffle (see ``notebook_base``).
     """
-    base = _persisted(notebook_base(naics, psc, row_key=row_key))
+    base = _persisted(notebook_base(naics, psc, narrow=narrow))
     fixed = list(agencies)
     scope = _persisted(top_agencies(base, k, keep_null=False))
     out = {
@@ -327,7 +327,7 @@ def run_notebook(
     year: int = DEFAULT_YEAR,
     psc_code: str = DEFAULT_PSC,
     k: int = 3,
-    row_key: tuple[str, ...] | None = None,
+    narrow: bool = False,
     out_root: str | None = None,
 ) -> DataFrame:
     """Run the notebook from file paths; write each report as a Parquet table; return the long form."""
@@ -336,7 +336,7 @@ def run_notebook(
     naics = read_download(spark, naics_path)
     psc = read_download(spark, psc_path) if psc_path else None
     subs = spark.read.parquet(subs_path) if subs_path else None
-    numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, row_key))
+    numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow))
     if out_root is not None:
         for name, df in numbered.items():
             export_report(in_order(df), out_root, name, fmt="parquet", skip_empty=False)

@@ -23,7 +23,7 @@ from spendlens.functions.text import any_keyword_pattern, code_as_text, matches,
 from spendlens.operators.aggregate import recipient_summary, share_within_agency, top_k_per_group
 from spendlens.operators.order import order_report
 from spendlens.operators.scope import (
-    RANK_ORDER,
+    rank_order,
     agency_totals,
     known_primes,
     pool_total,
@@ -109,7 +109,7 @@ def _dim(name: str, alias: str | None = None) -> Column:
 
 def agency_spending(base: DataFrame, keep_null: bool = True) -> DataFrame:
     """Every agency ranked by total, then count, then name (NULLs last)."""
-    return agency_totals(base, keep_null).orderBy(*RANK_ORDER)
+    return agency_totals(base, keep_null).orderBy(*rank_order())
 
 
 def agency_fiscal_year_spending(base: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from spendlens.functions.amounts import dashboard_amount
 from spendlens.functions.measures import row_count, total
 from spendlens.operators.filters import filter_keywords
 from spendlens.operators.prepare import tag_source
-from spendlens.schema import AGENCY, AMOUNT, RAW_AMOUNT
+from spendlens.functions.rows import FINGERPRINT, fingerprint
+from spendlens.schema import AGENCY, AMOUNT, MODIFIED, RAW_AMOUNT, TXN_KEY
 from spendlens.sources.versioned import VersionedTable
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -114,16 +115,19 @@ def start_distinct_rows(
     rows: DataFrame,
     out: str,
     checkpoint: str,
-    key: Sequence[str] | None = None,
     available_now: bool = False,
+    key: Sequence[str] = (TXN_KEY, MODIFIED),
 ) -> StreamingQuery:
-    """Emit each distinct row once, to a Parquet sink, however late it arrives.
+    """Emit each distinct whole row once, to a Parquet sink, however late it arrives.
 
-    Rows are compared on all columns, or on ``key`` when those identify a
-    whole row (a smaller state key). No watermark is set, so state keeps
-    every key seen; ``use_rocksdb_state`` keeps that state off the heap.
+    Rows are compared on all columns: the state key is ``key`` plus a 96-bit
+    fingerprint of the other columns, not the whole row. No watermark is set,
+    so state keeps every row seen; ``use_rocksdb_state`` keeps it off the heap.
     """
-    distinct = rows.dropDuplicates(list(key)) if key else rows.dropDuplicates()
+    ids = [c for c in key if c in rows.columns]
+    others = [c for c in rows.columns if c not in ids]
+    tagged = rows.select("*", *fingerprint(others))
+    distinct = tagged.dropDuplicates([*ids, *FINGERPRINT]).drop(*FINGERPRINT)
     w = _writer(distinct, checkpoint, available_now).outputMode("append").format("parquet").option("path", out)
     return w.start()
 
