@@ -23,6 +23,7 @@ from spendlens.operators.order import SortKey, number_rows
 from spendlens.operators.scope import top_agencies
 from spendlens.plans import reports
 from spendlens.plans.base import dashboard_base, notebook_base
+from spendlens.session import run_concurrently
 from spendlens.schema import (
     AGENCY,
     AWARD_TYPE,
@@ -246,8 +247,13 @@ def _as(c: str | None, kind: str) -> Column:
 
 
 def numbered_reports(report_set: dict[str, DataFrame], layouts: dict[str, Layout] = LAYOUTS) -> dict[str, DataFrame]:
-    """Every report with its ``row_number``, each computed once into a written table."""
-    return {name: number_rows(df, layouts[name].order, "row_number") for name, df in report_set.items()}
+    """Every report with its ``row_number``, each computed once into a written table.
+
+    The reports are independent, so their jobs are submitted side by side.
+    """
+    names = list(report_set)
+    done = run_concurrently([lambda n=n: number_rows(report_set[n], layouts[n].order, "row_number") for n in names])
+    return dict(zip(names, done))
 
 
 def long_form(numbered: dict[str, DataFrame], layouts: dict[str, Layout] = LAYOUTS) -> DataFrame | None:
@@ -311,9 +317,10 @@ def run_dashboard(
     numbered = numbered_reports(dashboard_reports(naics, psc, keywords, k))
     if out_root is not None and numbered:
         ordered = {name: in_order(df) for name, df in numbered.items()}
-        for name, df in ordered.items():
-            export_report(df, f"{out_root}/csv", DASHBOARD_NAMES[name], DASHBOARD_LABELS[name])
-        export_bundle(spark, {DASHBOARD_NAMES[n]: df for n, df in ordered.items()}, f"{out_root}/bundle")
+        run_concurrently(
+            [lambda n=n: export_report(ordered[n], f"{out_root}/csv", DASHBOARD_NAMES[n], DASHBOARD_LABELS[n]) for n in ordered]
+            + [lambda: export_bundle(spark, {DASHBOARD_NAMES[n]: df for n, df in ordered.items()}, f"{out_root}/bundle")]
+        )
     out = long_form(numbered)
     return out if out is not None else spark.createDataFrame([], LONG_FORM_SCHEMA)
 
@@ -338,8 +345,9 @@ def run_notebook(
     subs = spark.read.parquet(subs_path) if subs_path else None
     numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow))
     if out_root is not None:
-        for name, df in numbered.items():
-            export_report(in_order(df), out_root, name, fmt="parquet", skip_empty=False)
+        run_concurrently(
+            [lambda n=n: export_report(in_order(numbered[n]), out_root, n, fmt="parquet", skip_empty=False) for n in numbered]
+        )
     out = long_form(numbered)
     return out if out is not None else spark.createDataFrame([], LONG_FORM_SCHEMA)
 

@@ -39,3 +39,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads at once.
+
+    Each task is a no-argument callable that triggers its own job (a write, a
+    count). Spark schedules the jobs side by side, so many small outputs do not
+    wait for each other; results come back in the order of ``tasks``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
