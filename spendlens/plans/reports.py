@@ -22,6 +22,7 @@ from spendlens.functions.measures import percent_of, row_count, total
 from spendlens.functions.text import any_keyword_pattern, code_as_text, matches, split_keywords
 from spendlens.operators.aggregate import recipient_summary, share_within_agency, top_k_per_group
 from spendlens.operators.order import order_report
+from spendlens.session import materialized
 from spendlens.operators.scope import (
     rank_order,
     agency_totals,
@@ -78,6 +79,11 @@ def breakdown(
     ``where`` limits the measured rows (groups with none are dropped) but not
     the agency ranking or ``_agency_total``, the agency's sum over all its
     rows, which every output row carries.
+
+    Without a scope the base is aggregated once per agency and breakdown value
+    for all agencies; that aggregate (agencies times breakdown values, far
+    smaller than the base) is written once, and both the ranking and the
+    report read it, so the base is scanned a single time.
     """
     if scope is not None:
         base = restrict_to_agencies(base, scope)
@@ -87,6 +93,8 @@ def breakdown(
     ]
     overall = [F.sum(AMOUNT).alias("_all_total"), row_count("_all_n")]
     agg = base.groupBy(F.col(AGENCY), *dims).agg(*measured, *overall)
+    if scope is None:
+        agg = materialized(agg, "breakdown")
     per_agency = agg.groupBy(AGENCY).agg(F.sum("_all_total").alias(TOTAL), F.sum("_all_n").alias(COUNT))
     if scope is None:
         if not keep_null:

@@ -55,3 +55,15 @@ def run_concurrently(tasks, max_workers: int = 8) -> list:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table under the checkpoint root and read it back.
+
+    Use it for a small intermediate result that several branches of a plan
+    read: its input is computed once, the lineage is cut, and a lost executor
+    costs a re-read, not a recomputation.
+    """
+    folder = scratch_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
