@@ -53,12 +53,13 @@ def scope_of(agencies: DataFrame | Iterable[str]) -> DataFrame | list[str]:
     return list(agencies)
 
 
-def restrict_to_agencies(df: DataFrame, scope: DataFrame | Iterable[str], bounded: bool = True) -> DataFrame:
+def restrict_to_agencies(df: DataFrame, scope: DataFrame | Iterable[str], bounded: bool = False) -> DataFrame:
     """Keep rows of the scope agencies; NULL never matches.
 
     A list becomes an ``IN`` predicate that reaches the scan. A DataFrame scope
-    is joined as a left semi join, broadcast when ``bounded`` says its row
-    count is capped (the top-k scopes are).
+    is joined as a left semi join; it is broadcast outright only when
+    ``bounded`` says its row count is capped (a top-k scope has k rows),
+    otherwise adaptive execution picks the join from its measured size.
     """
     scope = scope_of(scope)
     if isinstance(scope, list):
@@ -71,7 +72,7 @@ def restrict_to_top_agencies(
     base: DataFrame, k: int = 3, keep_null: bool = True, amount: str = AMOUNT
 ) -> DataFrame:
     """Rows of the ``k`` highest-spending agencies."""
-    return restrict_to_agencies(base, top_agencies(base, k, keep_null, amount))
+    return restrict_to_agencies(base, top_agencies(base, k, keep_null, amount), bounded=True)
 
 
 def restrict_to_extract_codes(df: DataFrame, extract: DataFrame, col: str = NAICS, as_text: bool = True) -> DataFrame:

@@ -101,8 +101,9 @@ def breakdown(
             per_agency = per_agency.where(F.col(AGENCY).isNotNull())
         per_agency = rank_top(per_agency, k)
     sums = per_agency.select(AGENCY, F.col(TOTAL).alias(AGENCY_TOTAL))
-    # The agency sums hold one row per scope agency: k rows, or the scope's size.
-    out = agg.join(F.broadcast(sums), AGENCY, "inner")
+    # Ranked here, the sums hold k rows; for a given scope, one row per scope
+    # agency, left to adaptive execution.
+    out = agg.join(F.broadcast(sums) if scope is None else sums, AGENCY, "inner")
     if where is not None:
         out = out.where(F.col(COUNT) > 0)
     return out.drop("_all_total", "_all_n")
@@ -425,7 +426,7 @@ def subcontract_opportunities_top_agencies(subs: DataFrame, base: DataFrame, sco
     from spendlens.operators.scope import top_agencies
 
     scope_df = top_agencies(base, k) if scope is None else scope
-    primes = known_primes(restrict_to_agencies(base, scope_df))
+    primes = known_primes(restrict_to_agencies(base, scope_df, bounded=scope is None))
     kept = subs.join(primes, PRIME_UEI, "left_semi")
     g = kept.groupBy(PRIME_UEI, SUB_UEI).agg(row_count("subawards"), F.sum(SUB_AMOUNT).alias("subaward_total"))
     return order_report(g, [("subaward_total", "desc"), ("subawards", "desc"), (PRIME_UEI, "asc"), (SUB_UEI, "asc")])
