@@ -482,3 +482,22 @@ def streaming_upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
     query = streaming.start_upsert(naics.unionByName(psc.select(*naics.columns)), table, f"{run}/checkpoint", True)
     streaming.wait(query)
     return table.current()
+
+
+# ---------------------------------------------------------------- market structure
+
+
+def agency_market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return reports.agency_market_concentration(_dashboard(spark, root))
+
+
+def sub_agency_spending(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sub_agency_spending(_dashboard(spark, root))
+
+
+def naics_small_business_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.naics_small_business_share(_dashboard(spark, root))
+
+
+def recipient_fiscal_year_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recipient_fiscal_year_growth(_dashboard(spark, root))

@@ -456,3 +456,74 @@ def approx_obligation_quantiles_by_agency(base: DataFrame, accuracy: int = 10000
         F.col("_q")[2].alias("p99_amount"),
     )
     return order_report(g, [(AGENCY, "asc")])
+
+
+# ---------------------------------------------------------------- market structure
+
+
+def agency_market_concentration(base: DataFrame, top: int = 4) -> DataFrame:
+    """How concentrated each agency's spending is among its contractors.
+
+    Per agency (NULL a group), over recipients with a known id and a positive
+    net total: their number, the Herfindahl-Hirschman index of their shares
+    (0-10000: 10000 * sum(t^2) / (sum t)^2) and the percentage won by the
+    ``top`` largest. The per-recipient aggregate is written once and read by
+    both the index and the top-``top`` branch; the top branch limits every
+    split to ``top`` rows per agency before its shuffle.
+    """
+    per_recipient = materialized(
+        base.where(F.col(RECIPIENT_UEI).isNotNull()).groupBy(AGENCY, RECIPIENT_UEI).agg(total(AMOUNT, "_t")),
+        "recipient-totals",
+    ).where(F.col("_t") > 0)
+    index = per_recipient.groupBy(AGENCY).agg(
+        F.count(F.lit(1)).alias("recipients"),
+        F.sum("_t").alias("_sum"),
+        F.sum(F.col("_t") * F.col("_t")).alias("_sq"),
+    )
+    order = [F.col("_t").desc(), F.col(RECIPIENT_UEI).asc()]
+    leaders = top_k_per_group(per_recipient, AGENCY, order, top).groupBy(AGENCY).agg(F.sum("_t").alias("_top"))
+    out = index.join(leaders, index[AGENCY].eqNullSafe(leaders[AGENCY]), "inner").drop(leaders[AGENCY])
+    out = out.select(
+        AGENCY,
+        "recipients",
+        F.round(F.lit(10000.0) * F.col("_sq") / (F.col("_sum") * F.col("_sum")), 2).alias("hhi"),
+        percent_of("_top", "_sum").alias(f"top{top}_percentage"),
+    )
+    return order_report(out, [("hhi", "desc"), (AGENCY, "asc")])
+
+
+def sub_agency_spending(base: DataFrame, scope: Scope = None, k: int = 3) -> DataFrame:
+    """Per top agency: spending of each awarding sub-agency (office) and its share of the agency."""
+    g = breakdown(base, [_dim("awarding_sub_agency_name")], scope, k)
+    g = g.select(AGENCY, "awarding_sub_agency_name", TOTAL, COUNT, percent_of(TOTAL, AGENCY_TOTAL).alias("percentage_of_agency"))
+    return order_report(g, [(AGENCY, "asc"), (TOTAL, "desc"), ("awarding_sub_agency_name", "asc")])
+
+
+def naics_small_business_share(base: DataFrame) -> DataFrame:
+    """Per industry code (as text, NULL a group): spending, small-business spending and its share."""
+    small = F.col(BUSINESS_SIZE) == F.lit("SMALL BUSINESS")
+    g = base.groupBy(code_as_text(NAICS).alias(NAICS)).agg(
+        total(),
+        F.coalesce(F.sum(F.when(small, F.col(AMOUNT))), F.lit(0.0)).alias("small_business_obligation"),
+    )
+    g = g.withColumn("small_business_percentage", percent_of("small_business_obligation", TOTAL))
+    return order_report(g, [(TOTAL, "desc"), (NAICS, "asc")])
+
+
+def recipient_fiscal_year_growth(base: DataFrame) -> DataFrame:
+    """Per known recipient and fiscal year: spending, the previous year's, and the change.
+
+    The window runs over one recipient's yearly totals (a handful of rows per
+    recipient), after the aggregate has removed the transactions.
+    """
+    g = base.where(F.col(RECIPIENT_UEI).isNotNull()).groupBy(RECIPIENT_UEI, FISCAL_YEAR).agg(total())
+    w = Window.partitionBy(RECIPIENT_UEI).orderBy(F.col(FISCAL_YEAR).asc_nulls_last())
+    prev_year = F.lag(FISCAL_YEAR).over(w)
+    prev_total = F.lag(TOTAL).over(w)
+    g = g.select(
+        RECIPIENT_UEI,
+        FISCAL_YEAR,
+        TOTAL,
+        F.when(prev_year == F.col(FISCAL_YEAR) - 1, prev_total).alias("previous_year_obligation"),
+    ).withColumn("change", F.col(TOTAL) - F.col("previous_year_obligation"))
+    return order_report(g, [(RECIPIENT_UEI, "asc"), (FISCAL_YEAR, "asc")])
