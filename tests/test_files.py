@@ -144,7 +144,10 @@ def test_staging_quarantines_short_records(spark, scratch):
 
 def test_validate_flags_missing_required_columns(spark, scratch):
     csv_files(scratch)
+    write(os.path.join(scratch, "c.csv"), b"awarding_agency_name,naics_code\nDept G,541611\n")
     out = {r["source_file"]: r for r in extracts.validate_files(spark, scratch).collect()}
+    assert out["c.csv"]["status"] == "fatal"
+    assert "total_dollars_obligated" in out["c.csv"]["missing_columns"]
     assert out["a.csv"]["status"] == "partial"
     assert out["a.csv"]["short_rows"] == 1 and out["a.csv"]["data_rows"] == 4
     assert out["b.csv"]["extra_columns"] == ["download_note"]
