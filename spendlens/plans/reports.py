@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.measures import percent_of, row_count, total
 from spendlens.functions.text import any_keyword_pattern, code_as_text, matches, split_keywords
 from spendlens.operators.aggregate import recipient_summary, share_within_agency, top_k_per_group
+from spendlens.operators.filters import filter_keywords
 from spendlens.operators.order import order_report
 from spendlens.session import materialized
 from spendlens.operators.scope import (
@@ -31,6 +32,7 @@ from spendlens.operators.scope import (
     rank_top,
     restrict_to_agencies,
     restrict_to_extract_codes,
+    top_agencies,
 )
 from spendlens.schema import (
     AGENCY,
@@ -129,8 +131,6 @@ def agency_fiscal_year_spending(base: DataFrame) -> DataFrame:
 
 def keyword_agency_spending(base: DataFrame, keywords: str | Iterable[str]) -> DataFrame:
     """Agencies ranked by spending on rows whose description matches a keyword."""
-    from spendlens.operators.filters import filter_keywords
-
     return agency_spending(filter_keywords(base, keywords))
 
 
@@ -423,8 +423,6 @@ def subcontract_opportunities(subs: DataFrame, transactions: DataFrame) -> DataF
 
 def subcontract_opportunities_top_agencies(subs: DataFrame, base: DataFrame, scope: Scope = None, k: int = 3) -> DataFrame:
     """Subcontractors of primes that win work from the top agencies."""
-    from spendlens.operators.scope import top_agencies
-
     scope_df = top_agencies(base, k) if scope is None else scope
     primes = known_primes(restrict_to_agencies(base, scope_df, bounded=scope is None))
     kept = subs.join(primes, PRIME_UEI, "left_semi")

@@ -28,12 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run's written tables."""
     import uuid

@@ -14,11 +14,10 @@ quarantine malformed records.
 
 from __future__ import annotations
 
-import sys
-
 import csv
 import io
 import math
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
