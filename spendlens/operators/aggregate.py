@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import percent_of, row_count, total
+from spendlens.functions.measures import percent_of, row_count, rows_of, total
 from spendlens.functions.text import code_as_text
 from spendlens.schema import (
     AGENCY,
@@ -42,7 +42,7 @@ def recipient_summary(df: DataFrame, amount: str | None = AMOUNT) -> DataFrame:
     string-valued step.
     """
     attrs = [RECIPIENT_NAME, BUSINESS_SIZE, ORG_TYPE]
-    measures = [total(amount, "_t"), row_count("_n")] if amount else [row_count("_n")]
+    measures = [total(amount, "_t"), rows_of(df, "_n")] if amount else [rows_of(df, "_n")]
     combos = df.groupBy(RECIPIENT_UEI, *attrs).agg(*measures)
     out = [
         F.min(RECIPIENT_NAME).alias("recipient_name"),

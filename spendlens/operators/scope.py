@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import row_count, total
+from spendlens.functions.measures import rows_of, total
 from spendlens.functions.text import code_as_text
 from spendlens.schema import AGENCY, AMOUNT, COUNT, FIXED_AGENCIES, NAICS, PRIME_UEI, RECIPIENT_UEI, TOTAL
 
@@ -22,7 +22,7 @@ def rank_order() -> list[Column]:
 
 def agency_totals(base: DataFrame, keep_null: bool = True, amount: str = AMOUNT) -> DataFrame:
     """Sum and count per agency; with ``keep_null=False`` the NULL agency is left out."""
-    g = base.groupBy(AGENCY).agg(total(amount), row_count())
+    g = base.groupBy(AGENCY).agg(total(amount), rows_of(base))
     return g if keep_null else g.where(F.col(AGENCY).isNotNull())
 
 

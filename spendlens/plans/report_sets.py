@@ -1,9 +1,10 @@
 """The two report sets: the dashboard's eight reports and the notebook's fourteen.
 
 A report set is an insertion-ordered ``dict`` of report name to lazy
-DataFrame. The cleaned base is persisted once and every report reads it; the
-agency scope is one small DataFrame shared by all scoped reports, so the
-agencies are ranked once per run.
+DataFrame. The cleaned base is read once, by a single grouping-sets aggregate
+that is written to the checkpoint folder; every report reads its own small
+slice of it. The agency scope is one k-row DataFrame shared by all scoped
+reports, so the agencies are ranked once per run.
 
 ``long_form`` stacks a report set into one table of
 ``(report, position, row_number, key_1, key_2, total, n, percentage)``, with
@@ -15,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +23,16 @@ from spendlens.operators.order import SortKey, number_rows
 from spendlens.operators.scope import top_agencies
 from spendlens.plans import reports
 from spendlens.plans.base import dashboard_base, notebook_base
+from spendlens.plans.grouped import grouped_inputs
 from spendlens.session import run_concurrently
 from spendlens.schema import (
     AGENCY,
     AWARD_TYPE,
     BUSINESS_SIZE,
     COUNT,
+    FISCAL_YEAR,
     DEFAULT_PSC,
     DEFAULT_YEAR,
-    DESCRIPTION,
     FIXED_AGENCIES,
     IDC_TYPE,
     IDV_TYPE,
@@ -39,16 +40,13 @@ from spendlens.schema import (
     PRICING,
     PSC,
     PURCHASE_CARD,
+    ORG_TYPE,
+    RECIPIENT_NAME,
     RECIPIENT_UEI,
-    REPORT_COLUMNS,
     SAP,
     SET_ASIDE,
-    SOURCE,
     SUB_UEI,
     TOTAL,
-    AMOUNT,
-    TXN_KEY,
-    MODIFIED,
 )
 
 
@@ -136,27 +134,32 @@ DASHBOARD_LABELS = {
     "award_type_spending": ["Awarding Agency", "Award Type", "Number of Transactions", "Total Obligation"],
 }
 
-# Which reports need which columns; a report whose column is absent is skipped.
-_NEEDS = {
-    "agency_naics_spending": (NAICS,),
-    "agency_psc_spending": (PSC,),
-    "business_size_share": (BUSINESS_SIZE,),
-    "set_aside_share": (SET_ASIDE,),
-    "top_recipients": (RECIPIENT_UEI,),
-    "sap_utilization": (SAP,),
-    "award_type_spending": (AWARD_TYPE,),
+# The key sets the reports read: each report runs on one slice of a single
+# grouping-sets aggregate of the base.
+DASHBOARD_SETS = {
+    "agency": (AGENCY,),
+    "naics": (AGENCY, NAICS),
+    "psc": (AGENCY, PSC),
+    "size": (AGENCY, BUSINESS_SIZE),
+    "set_aside": (AGENCY, SET_ASIDE),
+    "recipient": (RECIPIENT_UEI, RECIPIENT_NAME, BUSINESS_SIZE, ORG_TYPE),
+    "sap": (AGENCY, SAP),
+    "award_type": (AGENCY, AWARD_TYPE),
+}
+NOTEBOOK_SETS = {
+    "agency": (AGENCY,),
+    "naics": (AGENCY, NAICS),
+    "psc": (AGENCY, PSC),
+    "size_year": (AGENCY, BUSINESS_SIZE, FISCAL_YEAR),
+    "set_aside": (AGENCY, SET_ASIDE),
+    "recipient": (RECIPIENT_UEI, RECIPIENT_NAME, BUSINESS_SIZE, ORG_TYPE),
+    "sap": (AGENCY, SAP),
+    "award_type": (AGENCY, AWARD_TYPE),
+    "idv": (AGENCY, IDV_TYPE),
+    "idc": (AGENCY, IDC_TYPE),
+    "pricing": (AGENCY, PRICING),
+    "card": (AGENCY, PURCHASE_CARD),
 }
-
-
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _fill_absent(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    for c in columns:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    return df
 
 
 def dashboard_reports(
@@ -167,31 +170,32 @@ def dashboard_reports(
 ) -> dict[str, DataFrame]:
     """The dashboard's eight reports over the (optionally keyword-filtered) base.
 
-    The agency scope is ranked on the filtered base; the NAICS and PSC code
-    sets come from the unfiltered downloads. A report whose input column is
-    absent is left out; if the filter leaves no rows, the set is empty.
+    The base is read once: one grouping-sets aggregate (see ``plans.grouped``)
+    feeds every report. The agency scope is ranked on the filtered base; the
+    NAICS and PSC code sets come from the unfiltered downloads. A report whose
+    input column is absent is left out; if the filter leaves no rows, the set
+    is empty.
     """
     base = dashboard_base(naics, psc, keywords)
-    keep = [c for c in (SOURCE, TXN_KEY, MODIFIED, AMOUNT, *REPORT_COLUMNS) if c in base.columns and c != DESCRIPTION]
-    base = _persisted(base.select(*keep))
-    if base.isEmpty():
+    for c in (RECIPIENT_NAME, ORG_TYPE):
+        if c not in base.columns:
+            base = base.withColumn(c, F.lit(None).cast("string"))
+    inputs = grouped_inputs(base, DASHBOARD_SETS)
+    agencies = inputs.slice("agency")
+    if agencies.isEmpty():
         return {}
-    scope = _persisted(top_agencies(base, k))
+    scope = top_agencies(agencies, k)
     build = {
-        "agency_spending": lambda: reports.agency_spending(base),
-        "agency_naics_spending": lambda: reports.agency_naics_spending(base, naics, scope, k),
-        "agency_psc_spending": lambda: reports.agency_psc_spending(base, psc, scope, k),
-        "business_size_share": lambda: reports.business_size_share(base, scope, k),
-        "set_aside_share": lambda: reports.set_aside_share(base, scope, k),
-        "top_recipients": lambda: reports.top_recipients(_fill_absent(base, ("recipient_name", "organizational_type"))),
-        "sap_utilization": lambda: reports.sap_utilization(base, scope, k),
-        "award_type_spending": lambda: reports.award_type_spending(base, scope, k),
+        "agency_spending": ("agency", lambda s: reports.agency_spending(s)),
+        "agency_naics_spending": ("naics", lambda s: reports.agency_naics_spending(s, naics, scope, k)),
+        "agency_psc_spending": ("psc", lambda s: reports.agency_psc_spending(s, psc, scope, k)),
+        "business_size_share": ("size", lambda s: reports.business_size_share(s, scope, k)),
+        "set_aside_share": ("set_aside", lambda s: reports.set_aside_share(s, scope, k)),
+        "top_recipients": ("recipient", lambda s: reports.top_recipients(s)),
+        "sap_utilization": ("sap", lambda s: reports.sap_utilization(s, scope, k)),
+        "award_type_spending": ("award_type", lambda s: reports.award_type_spending(s, scope, k)),
     }
-    out = {}
-    for name, make in build.items():
-        if all(c in base.columns for c in _NEEDS.get(name, ())):
-            out[name] = make()
-    return out
+    return {name: make(inputs.slice(key)) for name, (key, make) in build.items() if inputs.has(key)}
 
 
 def notebook_reports(
@@ -206,33 +210,35 @@ def notebook_reports(
 ) -> dict[str, DataFrame]:
     """The notebook's fourteen reports over the deduplicated base.
 
-    The subcontracting report runs only when ``subs`` is given. ``agencies``
-    is the fixed pool of the set-aside share and the scope of the buying
-    method reports. ``narrow`` keeps only the columns the reports read through
-    the deduplication shuffle (see ``notebook_base``).
+    The base is read once: one grouping-sets aggregate feeds every report. The
+    subcontracting report runs only when ``subs`` is given. ``agencies`` is the
+    fixed pool of the set-aside share and the scope of the buying method
+    reports. ``narrow`` keeps only the columns the reports read through the
+    deduplication shuffle (see ``notebook_base``).
     """
-    base = _persisted(notebook_base(naics, psc, narrow=narrow))
+    inputs = grouped_inputs(notebook_base(naics, psc, narrow=narrow), NOTEBOOK_SETS)
     fixed = list(agencies)
-    scope = _persisted(top_agencies(base, k, keep_null=False))
+    scope = top_agencies(inputs.slice("agency"), k, keep_null=False)
+    part = inputs.slice
     out = {
-        "agency_spending_notebook": reports.agency_spending(base, keep_null=False),
-        "agency_all_naics_spending": reports.agency_all_naics_spending(base, scope, k),
-        "agency_single_psc_spending": reports.agency_single_psc_spending(base, psc_code, scope, k),
-        "business_size_year_spending": reports.business_size_year_spending(base, year, scope, k),
-        "business_size_year_share": reports.business_size_year_share(base, year, scope, k),
-        "set_aside_pool_share": reports.set_aside_pool_share(base, fixed, scope, k),
-        "top_recipients_notebook": reports.top_recipients(base),
+        "agency_spending_notebook": reports.agency_spending(part("agency"), keep_null=False),
+        "agency_all_naics_spending": reports.agency_all_naics_spending(part("naics"), scope, k),
+        "agency_single_psc_spending": reports.agency_single_psc_spending(part("psc"), psc_code, scope, k),
+        "business_size_year_spending": reports.business_size_year_spending(part("size_year"), year, scope, k),
+        "business_size_year_share": reports.business_size_year_share(part("size_year"), year, scope, k),
+        "set_aside_pool_share": reports.set_aside_pool_share(part("set_aside"), fixed, scope, k),
+        "top_recipients_notebook": reports.top_recipients(part("recipient")),
     }
     if subs is not None:
-        out["subcontract_opportunities"] = reports.subcontract_opportunities(subs, base)
+        out["subcontract_opportunities"] = reports.subcontract_opportunities(subs, part("recipient"))
     out.update(
         {
-            "sap_utilization": reports.sap_utilization(base, fixed),
-            "award_type_spending": reports.award_type_spending(base, fixed),
-            "idv_type_spending": reports.idv_type_spending(base, fixed),
-            "idc_type_spending": reports.idc_type_spending(base, fixed),
-            "contract_pricing_spending": reports.contract_pricing_spending(base, fixed),
-            "purchase_card_spending": reports.purchase_card_spending(base, fixed),
+            "sap_utilization": reports.sap_utilization(part("sap"), fixed),
+            "award_type_spending": reports.award_type_spending(part("award_type"), fixed),
+            "idv_type_spending": reports.idv_type_spending(part("idv"), fixed),
+            "idc_type_spending": reports.idc_type_spending(part("idc"), fixed),
+            "contract_pricing_spending": reports.contract_pricing_spending(part("pricing"), fixed),
+            "purchase_card_spending": reports.purchase_card_spending(part("card"), fixed),
         }
     )
     return out

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.measures import percent_of, row_count, total
+from spendlens.functions.measures import percent_of, row_count, rows_of, rows_where, total
 from spendlens.functions.text import any_keyword_pattern, code_as_text, matches, split_keywords
 from spendlens.operators.aggregate import recipient_summary, share_within_agency, top_k_per_group
 from spendlens.operators.filters import filter_keywords
@@ -91,9 +91,9 @@ def breakdown(
         base = restrict_to_agencies(base, scope)
     measured = [
         F.sum(F.when(where, F.col(AMOUNT))).alias(TOTAL) if where is not None else total(),
-        F.count_if(where).alias(COUNT) if where is not None else row_count(),
+        rows_where(base, where) if where is not None else rows_of(base),
     ]
-    overall = [F.sum(AMOUNT).alias("_all_total"), row_count("_all_n")]
+    overall = [F.sum(AMOUNT).alias("_all_total"), rows_of(base, "_all_n")]
     agg = base.groupBy(F.col(AGENCY), *dims).agg(*measured, *overall)
     if scope is None:
         agg = materialized(agg, "breakdown")

@@ -163,21 +163,47 @@ def test_order_report_positions_follow_the_order(spark):
     assert [r["awarding_agency_name"] for r in out] == sorted((r["awarding_agency_name"] for r in out), reverse=True)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", ["dashboard_reports", "notebook_reports"])
-def test_report_sets_equal_their_reports(spark, name):
-    root = tables("sf0.01")
+def test_report_sets_equal_their_reports(spark, name, folder):
+    from spendlens.plans.report_sets import LAYOUTS
+
+    root = tables(folder)
     long = jobs.__dict__[name](spark, root).collect()
     by_report = {}
     for r in long:
         by_report.setdefault(r["report"], []).append(r)
-    expected_count = 8 if name == "dashboard_reports" else 14
-    assert len(by_report) == expected_count
+    assert len(by_report) == (8 if name == "dashboard_reports" else 14)
+    standalone = {"agency_spending_notebook": jobs.agency_spending_notebook, "top_recipients_notebook": jobs.top_recipients_notebook}
     for report, rows in by_report.items():
-        assert sorted(r["row_number"] for r in rows) == list(range(1, len(rows) + 1))
-    single = {"dashboard_reports": "agency_spending", "notebook_reports": "agency_spending_notebook"}[name]
-    direct = jobs.__dict__[single](spark, root).collect()
-    ranked = sorted(by_report[single], key=lambda r: r["row_number"])
-    assert [(r["key_1"], r["n"]) for r in ranked] == [(d["awarding_agency_name"], d["number_of_transactions"]) for d in direct]
+        rows.sort(key=lambda r: r["row_number"])
+        assert [r["row_number"] for r in rows] == list(range(1, len(rows) + 1))
+        if name == "notebook_reports" and report in ("sap_utilization", "award_type_spending"):
+            continue  # notebook variants use the fixed agencies; checked by the reference SQL elsewhere
+        direct = standalone.get(report, jobs.__dict__[report])(spark, root).collect()
+        layout = LAYOUTS[report]
+        expected = [
+            (
+                None if d[layout.key_1] is None else str(d[layout.key_1]),
+                None if layout.key_2 is None or d[layout.key_2] is None else str(d[layout.key_2]),
+                d[layout.total],
+                d[layout.n] if layout.n else None,
+                d[layout.percentage] if layout.percentage else None,
+            )
+            for d in direct
+        ]
+        got = [(r["key_1"], r["key_2"], r["total"], r["n"], r["percentage"]) for r in rows]
+        assert len(got) == len(expected), report
+        for g, e in zip(got, expected):
+            assert g[:2] == e[:2] and same(g[3], e[3]) and same(g[4], e[4]), (report, g, e)
+            assert same(g[2], e[2]) or math.isclose(g[2], e[2], rel_tol=1e-9, abs_tol=1e-6), (report, g, e)
+
+
+def same(a, b):
+    """Equal, with NULL equal to NULL and NaN equal to NaN."""
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
+    return a == b
 
 
 def test_upsert_keeps_latest_version_and_is_idempotent(spark, scratch):
