@@ -24,7 +24,7 @@ from spendlens.operators.scope import top_agencies
 from spendlens.plans import reports
 from spendlens.plans.base import dashboard_base, notebook_base
 from spendlens.plans.grouped import grouped_inputs
-from spendlens.session import run_concurrently
+from spendlens.session import materialized, run_concurrently
 from spendlens.schema import (
     AGENCY,
     AWARD_TYPE,
@@ -184,7 +184,8 @@ def dashboard_reports(
     agencies = inputs.slice("agency")
     if agencies.isEmpty():
         return {}
-    scope = top_agencies(agencies, k)
+    # The k-row scope is written once, so the reports read it instead of re-ranking.
+    scope = materialized(top_agencies(agencies, k), "scope")
     build = {
         "agency_spending": ("agency", lambda s: reports.agency_spending(s)),
         "agency_naics_spending": ("naics", lambda s: reports.agency_naics_spending(s, naics, scope, k)),
@@ -218,7 +219,7 @@ def notebook_reports(
     """
     inputs = grouped_inputs(notebook_base(naics, psc, narrow=narrow), NOTEBOOK_SETS)
     fixed = list(agencies)
-    scope = top_agencies(inputs.slice("agency"), k, keep_null=False)
+    scope = materialized(top_agencies(inputs.slice("agency"), k, keep_null=False), "scope")
     part = inputs.slice
     out = {
         "agency_spending_notebook": reports.agency_spending(part("agency"), keep_null=False),
@@ -252,44 +253,66 @@ def _as(c: str | None, kind: str) -> Column:
     return F.col(c).cast(kind) if c else F.lit(None).cast(kind)
 
 
-def numbered_reports(report_set: dict[str, DataFrame], layouts: dict[str, Layout] = LAYOUTS) -> dict[str, DataFrame]:
-    """Every report with its ``row_number``, each computed once into a written table.
+@dataclass(frozen=True)
+class NumberedSet:
+    """The reports of a set, each written once with ``row_number``, its place in its report."""
+
+    numbered: dict[str, DataFrame]
+    columns: dict[str, list[str]]
+
+    def report(self, name: str) -> DataFrame:
+        """One report in its own columns and order."""
+        return self.numbered[name].orderBy("row_number").select(*self.columns[name])
+
+    def long_form(self) -> DataFrame:
+        parts = [df.select(*LONG_FORM_COLUMNS) for df in self.numbered.values()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def sizes(self) -> dict[str, int]:
+        """Rows per report, from one small aggregate over the written reports."""
+        rows = self.long_form().groupBy("report").agg(F.count(F.lit(1)).alias("rows")).collect()
+        found = {r["report"]: r["rows"] for r in rows}
+        return {name: int(found.get(name, 0)) for name in self.columns}
+
+
+LONG_FORM_COLUMNS = ["report", "position", "row_number", "key_1", "key_2", "total", "n", "percentage"]
+
+
+def numbered_reports(report_set: dict[str, DataFrame], layouts: dict[str, Layout] = LAYOUTS) -> NumberedSet | None:
+    """Number every report of a set by its own order (see ``number_rows``).
 
-    The reports are independent, so their jobs are submitted side by side.
+    Each report is projected to its own columns plus the long-form columns,
+    sorted and written once. The reports are independent, so their jobs are
+    submitted side by side.
     """
+    if not report_set:
+        return None
     names = list(report_set)
-    done = run_concurrently([lambda n=n: number_rows(report_set[n], layouts[n].order, "row_number") for n in names])
-    return dict(zip(names, done))
-
-
-def long_form(numbered: dict[str, DataFrame], layouts: dict[str, Layout] = LAYOUTS) -> DataFrame | None:
-    """Stack numbered reports into ``(report, position, row_number, key_1, key_2, total, n, percentage)``."""
-    parts = []
-    for position, (name, df) in enumerate(numbered.items(), start=1):
-        layout = layouts[name]
-        parts.append(
-            df.select(
-                F.lit(name).alias("report"),
-                F.lit(position).alias("position"),
-                F.col("row_number").cast("int").alias("row_number"),
-                _as_text(layout.key_1).alias("key_1"),
-                _as_text(layout.key_2).alias("key_2"),
-                _as(layout.total, "double").alias("total"),
-                _as(layout.n, "bigint").alias("n"),
-                _as(layout.percentage, "double").alias("percentage"),
-            )
+
+    def number(position: int, name: str) -> DataFrame:
+        df, layout = report_set[name], layouts[name]
+        part = df.select(
+            *[F.col(c) for c in df.columns],
+            F.lit(name).alias("report"),
+            F.lit(position).alias("position"),
+            _as_text(layout.key_1).alias("key_1"),
+            _as_text(layout.key_2).alias("key_2"),
+            _as(layout.total, "double").alias("total"),
+            _as(layout.n, "bigint").alias("n"),
+            _as(layout.percentage, "double").alias("percentage"),
         )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return number_rows(part, layout.order, "row_number")
+
+    done = run_concurrently([lambda i=i, n=n: number(i, n) for i, n in enumerate(names, start=1)])
+    return NumberedSet(dict(zip(names, done)), {name: list(report_set[name].columns) for name in names})
 
 
-def in_order(numbered: DataFrame) -> DataFrame:
-    """A numbered report back in its own columns and order."""
-    return numbered.orderBy("row_number").drop("row_number")
+def long_form(numbered: NumberedSet | None) -> DataFrame | None:
+    """The stacked ``(report, position, row_number, key_1, key_2, total, n, percentage)`` table."""
+    return None if numbered is None else numbered.long_form()
 
 
 def read_download(spark, path: str) -> DataFrame:
@@ -321,13 +344,24 @@ def run_dashboard(
     naics = read_download(spark, naics_path)
     psc = read_download(spark, psc_path) if psc_path else None
     numbered = numbered_reports(dashboard_reports(naics, psc, keywords, k))
-    if out_root is not None and numbered:
-        ordered = {name: in_order(df) for name, df in numbered.items()}
+    out = long_form(numbered)
+    if out_root is not None and numbered is not None:
+        ordered = {name: numbered.report(name) for name in numbered.columns}
+        counts = numbered.sizes()
+        labelled = {DASHBOARD_NAMES[n]: df for n, df in ordered.items()}
         run_concurrently(
-            [lambda n=n: export_report(ordered[n], f"{out_root}/csv", DASHBOARD_NAMES[n], DASHBOARD_LABELS[n]) for n in ordered]
-            + [lambda: export_bundle(spark, {DASHBOARD_NAMES[n]: df for n, df in ordered.items()}, f"{out_root}/bundle")]
+            [
+                lambda n=n: export_report(
+                    ordered[n], f"{out_root}/csv", DASHBOARD_NAMES[n], DASHBOARD_LABELS[n], rows=counts[n]
+                )
+                for n in ordered
+            ]
+            + [
+                lambda: export_bundle(
+                    spark, labelled, f"{out_root}/bundle", row_counts={DASHBOARD_NAMES[n]: c for n, c in counts.items()}
+                )
+            ]
         )
-    out = long_form(numbered)
     return out if out is not None else spark.createDataFrame([], LONG_FORM_SCHEMA)
 
 
@@ -350,11 +384,15 @@ def run_notebook(
     psc = read_download(spark, psc_path) if psc_path else None
     subs = spark.read.parquet(subs_path) if subs_path else None
     numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow))
-    if out_root is not None:
+    out = long_form(numbered)
+    if out_root is not None and numbered is not None:
+        counts = numbered.sizes()
         run_concurrently(
-            [lambda n=n: export_report(in_order(numbered[n]), out_root, n, fmt="parquet", skip_empty=False) for n in numbered]
+            [
+                lambda n=n: export_report(numbered.report(n), out_root, n, fmt="parquet", skip_empty=False, rows=counts[n])
+                for n in numbered.columns
+            ]
         )
-    out = long_form(numbered)
     return out if out is not None else spark.createDataFrame([], LONG_FORM_SCHEMA)
 
 
