@@ -169,3 +169,26 @@ def test_bundle_lists_empty_reports(spark, scratch):
     got = [(r["position"], r["name"], r["row_count"]) for r in manifest.collect()]
     assert got == [(1, "First One", 1), (2, "Second", 0)]
     assert spark.read.parquet(manifest.collect()[0]["path"]).collect() == [("x", 1)]
+
+
+def test_csv_reader_matches_an_independent_parser_on_the_downloads(spark, scratch):
+    """Every CSV download, decoded by pandas' own parser, gives the same rows."""
+    import pandas as pd
+
+    from conftest import data_dir
+
+    files = pd.read_parquet(os.path.join(data_dir(), "sf0.01", "extract_files.parquet"))
+    files = files[files["file_format"] == "csv"]
+    expected = []
+    for name, content in zip(files["file_name"], files["content"]):
+        write(os.path.join(scratch, name), content)
+        frame = pd.read_csv(io.BytesIO(content), dtype=str, encoding="utf-8-sig", keep_default_na=True)
+        frame = frame.astype(object).where(frame.notna(), None)
+        for record in frame.to_dict("records"):
+            expected.append((name, record))
+    got = extracts.read_csv_extract(spark, scratch).collect()
+    assert len(got) == len(expected)
+    columns = [c for c in got[0].asDict() if c != "source_file"]
+    want = sorted(((n, tuple(r.get(c) for c in columns)) for n, r in expected), key=repr)
+    have = sorted(((r["source_file"], tuple(r[c] for c in columns)) for r in got), key=repr)
+    assert have == want
