@@ -80,8 +80,8 @@ def csv_records(content: bytes) -> Iterator[list[str]]:
     """Records of a CSV file: UTF-8 with an optional byte-order mark, LF or CRLF
     line ends, quoted fields holding commas, doubled quotes or newlines.
     Blank lines are not records."""
-    text = content.decode("utf-8-sig", errors="replace")
-    for record in csv.reader(io.StringIO(text, newline="")):
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
+    for record in csv.reader(text):
         if record:
             yield record
 
@@ -126,11 +126,11 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     try:
-        data = book.read("xl/sharedStrings.xml")
+        data = book.open("xl/sharedStrings.xml")
     except KeyError:
         return []
     strings = []
-    for _, elem in ElementTree.iterparse(io.BytesIO(data)):
+    for _, elem in ElementTree.iterparse(data):
         if elem.tag == f"{_MAIN}si":
             strings.append("".join(t.text or "" for t in elem.iter(f"{_MAIN}t")))
             elem.clear()
@@ -138,11 +138,15 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 
 
 def xlsx_records(content: bytes) -> Iterator[list[str | None]]:
-    """Rows of the first sheet in workbook order; absent cells are None."""
+    """Rows of the first sheet in workbook order; absent cells are None.
+
+    The sheet is streamed out of the archive and each row is cleared once
+    read, so memory stays flat however long the sheet is.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(book)
-    sheet = book.read(_first_sheet_path(book))
-    for _, elem in ElementTree.iterparse(io.BytesIO(sheet)):
+    sheet = book.open(_first_sheet_path(book))
+    for _, elem in ElementTree.iterparse(sheet):
         if elem.tag != f"{_MAIN}row":
             continue
         cells: dict[int, str | None] = {}
