@@ -501,3 +501,15 @@ def naics_small_business_share(spark: SparkSession, root: str) -> DataFrame:
 
 def recipient_fiscal_year_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.recipient_fiscal_year_growth(_dashboard(spark, root))
+
+
+def set_aside_naics_spending(spark: SparkSession, root: str) -> DataFrame:
+    return reports.set_aside_naics_spending(_dashboard(spark, root))
+
+
+def new_recipients_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.new_recipients_by_fiscal_year(_dashboard(spark, root))
+
+
+def award_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.award_size_distribution(_dashboard(spark, root))

@@ -113,22 +113,6 @@ def share_within_agency(
     return grouped.withColumn(out, percent_of(F.col(value), whole))
 
 
-def share_of_agency_total(
-    grouped: DataFrame,
-    value: str = TOTAL,
-    out: str = "percentage_of_agency",
-    agency: str = AGENCY,
-) -> DataFrame:
-    """Like ``share_within_agency`` for breakdowns with many rows per agency.
-
-    The agency sums are aggregated from the grouped rows and joined back, so no
-    task has to hold all breakdown rows of one large agency.
-    """
-    sums = grouped.groupBy(agency).agg(F.sum(value).alias("_agency_sum"))
-    joined = grouped.join(sums, grouped[agency].eqNullSafe(sums[agency]), "inner").drop(sums[agency])
-    return joined.withColumn(out, percent_of(F.col(value), F.col("_agency_sum"))).drop("_agency_sum")
-
-
 def top_k_per_group(
     df: DataFrame, group: str, order: list[Column], k: int, rank: str = "rank"
 ) -> DataFrame:

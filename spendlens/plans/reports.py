@@ -525,3 +525,48 @@ def recipient_fiscal_year_growth(base: DataFrame) -> DataFrame:
         F.when(prev_year == F.col(FISCAL_YEAR) - 1, prev_total).alias("previous_year_obligation"),
     ).withColumn("change", F.col(TOTAL) - F.col("previous_year_obligation"))
     return order_report(g, [(RECIPIENT_UEI, "asc"), (FISCAL_YEAR, "asc")])
+
+
+def set_aside_naics_spending(base: DataFrame, scope: Scope = None, k: int = 3) -> DataFrame:
+    """Per top agency: spending per set-aside type (NULL counted as none used) and industry code."""
+    g = breakdown(base, [_set_aside_label(), code_as_text(NAICS).alias(NAICS)], scope, k)
+    g = g.select(AGENCY, "set_aside", NAICS, TOTAL, COUNT)
+    return order_report(g, [(AGENCY, "asc"), ("set_aside", "asc"), (TOTAL, "desc"), (NAICS, "asc")])
+
+
+def new_recipients_by_fiscal_year(base: DataFrame) -> DataFrame:
+    """Per agency and fiscal year: recipients first seen with that agency in that year.
+
+    Each known recipient's first fiscal year with an agency comes from one
+    aggregate per (agency, recipient); a second aggregate counts them.
+    """
+    first = (
+        base.where(F.col(RECIPIENT_UEI).isNotNull() & F.col(FISCAL_YEAR).isNotNull())
+        .groupBy(AGENCY, RECIPIENT_UEI)
+        .agg(F.min(FISCAL_YEAR).alias(FISCAL_YEAR))
+    )
+    g = first.groupBy(AGENCY, FISCAL_YEAR).agg(F.count(F.lit(1)).alias("new_recipients"))
+    return order_report(g, [(AGENCY, "asc"), (FISCAL_YEAR, "asc")])
+
+
+# Award-size bands, in dollars: micro-purchase, up to the simplified acquisition
+# threshold, up to one million, and above.
+AMOUNT_BANDS = ((10000.0, "under 10K"), (250000.0, "10K to 250K"), (1000000.0, "250K to 1M"))
+
+
+def award_size_distribution(base: DataFrame) -> DataFrame:
+    """Per agency: transactions and spending per award-size band of the obligated amount.
+
+    Negative amounts (deobligations) form their own band.
+    """
+    amount = F.col(AMOUNT)
+    band = F.when(amount < 0, F.lit("negative"))
+    for upper, label in AMOUNT_BANDS:
+        band = band.when(amount < F.lit(upper), F.lit(label))
+    band = band.otherwise(F.lit("1M and over"))
+    order = F.when(amount < 0, F.lit(0))
+    for i, (upper, _) in enumerate(AMOUNT_BANDS, start=1):
+        order = order.when(amount < F.lit(upper), F.lit(i))
+    order = order.otherwise(F.lit(len(AMOUNT_BANDS) + 1))
+    g = base.groupBy(AGENCY, band.alias("band"), order.alias("band_order")).agg(row_count(), total())
+    return order_report(g, [(AGENCY, "asc"), ("band_order", "asc")]).drop("band_order")
