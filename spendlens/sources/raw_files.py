@@ -73,7 +73,7 @@ def file_name(path: str) -> str:
 
 
 def is_csv(path: str) -> bool:
-    return file_name(path).lower().endswith(".csv")
+    return file_name(path).endswith(".csv")
 
 
 def csv_records(content: bytes) -> Iterator[list[str]]:

@@ -1,21 +1,21 @@
 """A transaction table kept as numbered Parquet versions.
 
 Each merge writes a complete new version ``root/v=<n>`` next to the previous
-one and never rewrites the version it reads, so a failed or repeated write
-leaves earlier versions intact. A version counts once its ``_SUCCESS``
-marker exists; the current table is the highest such version. Writing
-version ``n`` again (a replayed batch) overwrites it with the same content.
+one and never rewrites the version it reads. A version counts once a row
+naming it is appended to the commit log ``root/_commits`` (a small Parquet
+table), so a half-written version is never read. Writing version ``n`` again
+(a replayed batch) overwrites it with the same content and logs it again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from spendlens.operators.versions import merge_latest
 from spendlens.schema import MODIFIED, TXN_KEY
 
-_PREFIX = "v="
-
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, key: str = TXN_KEY, modified: str = MODIFIED):
@@ -24,33 +24,29 @@ class VersionedTable:
         self.key = key
         self.modified = modified
 
-    def _fs_and_root(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_commits"
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        fs, root, jvm = self._fs_and_root()
-        if not fs.exists(root):
+        try:
+            log = self.spark.read.parquet(self._log)
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(_PREFIX):]))
-        return sorted(found)
+        return sorted(r["version"] for r in log.select("version").distinct().collect())
 
     def path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:08d}"
+        return f"{self.root}/v={version:08d}"
 
     def current(self) -> DataFrame | None:
         committed = self.versions()
         return self.spark.read.parquet(self.path(committed[-1])) if committed else None
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write a whole version, then commit it."""
         df.write.mode("overwrite").parquet(self.path(version))
+        self.spark.range(1).select(F.lit(int(version)).alias("version")).write.mode("append").parquet(self._log)
 
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
         """Merge rows in: per key the row with the latest modification time wins.
