@@ -88,15 +88,26 @@ def breakdown(
     report read it, so the base is scanned a single time.
     """
     if scope is not None:
-        base = restrict_to_agencies(base, scope)
+        return scoped(breakdown_aggregate(restrict_to_agencies(base, scope), dims, where), scope, k, keep_null)
+    return scoped(materialized(breakdown_aggregate(base, dims, where), "breakdown"), None, k, keep_null)
+
+
+def breakdown_aggregate(base: DataFrame, dims: list[Column], where: Column | None = None) -> DataFrame:
+    """Per agency and breakdown value: measured sum and count, and the sum and count of all rows."""
     measured = [
         F.sum(F.when(where, F.col(AMOUNT))).alias(TOTAL) if where is not None else total(),
         rows_where(base, where) if where is not None else rows_of(base),
     ]
     overall = [F.sum(AMOUNT).alias("_all_total"), rows_of(base, "_all_n")]
-    agg = base.groupBy(F.col(AGENCY), *dims).agg(*measured, *overall)
-    if scope is None:
-        agg = materialized(agg, "breakdown")
+    out = base.groupBy(F.col(AGENCY), *dims).agg(*measured, *overall)
+    return out.withColumn("_measured", F.lit(where is not None))
+
+
+def scoped(agg: DataFrame, scope: Scope = None, k: int = 3, keep_null: bool = True) -> DataFrame:
+    """Keep the scope agencies of a breakdown aggregate and put each agency's total on its rows.
+
+    Without a scope, the top ``k`` agencies of the aggregate itself.
+    """
     per_agency = agg.groupBy(AGENCY).agg(F.sum("_all_total").alias(TOTAL), F.sum("_all_n").alias(COUNT))
     if scope is None:
         if not keep_null:
@@ -106,9 +117,8 @@ def breakdown(
     # Ranked here, the sums hold k rows; for a given scope, one row per scope
     # agency, left to adaptive execution.
     out = agg.join(F.broadcast(sums) if scope is None else sums, AGENCY, "inner")
-    if where is not None:
-        out = out.where(F.col(COUNT) > 0)
-    return out.drop("_all_total", "_all_n")
+    out = out.where(~F.col("_measured") | (F.col(COUNT) > 0))
+    return out.drop("_all_total", "_all_n", "_measured")
 
 
 def _dim(name: str, alias: str | None = None) -> Column:
@@ -283,9 +293,19 @@ def set_aside_share(base: DataFrame, scope: Scope = None, k: int = 3) -> DataFra
 
 
 def set_aside_by_pool(base: DataFrame, pool: Iterable[str] = FIXED_AGENCIES, scope: Scope = None, k: int = 3) -> DataFrame:
-    """Set-aside spending of the top named agencies with one pool-wide total on every row."""
-    g = breakdown(base, [_dim(SET_ASIDE)], scope, k, keep_null=False)
-    g = g.select(AGENCY, SET_ASIDE, TOTAL).withColumn("pool_total", pool_total(base, pool).scalar())
+    """Set-aside spending of the top named agencies with one pool-wide total on every row.
+
+    Without a scope, the per-agency aggregate is written once and gives both
+    the breakdown and the pool total, so the base is read once.
+    """
+    if scope is None:
+        agg = materialized(breakdown_aggregate(base, [_dim(SET_ASIDE)]), "breakdown")
+        pool_sum = agg.where(F.col(AGENCY).isin(list(pool))).agg(F.sum("_all_total").alias("pool_total"))
+        g = scoped(agg, None, k, keep_null=False)
+    else:
+        pool_sum = pool_total(base, pool)
+        g = breakdown(base, [_dim(SET_ASIDE)], scope, k, keep_null=False)
+    g = g.select(AGENCY, SET_ASIDE, TOTAL).withColumn("pool_total", pool_sum.scalar())
     return order_report(g, [(TOTAL, "desc"), (AGENCY, "asc"), (SET_ASIDE, "asc")])
 
 
