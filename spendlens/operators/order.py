@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.session import scratch_folder
@@ -35,15 +35,20 @@ _LOCAL_BITS = 33
 
 
 def number_rows(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number") -> DataFrame:
-    """Add the 1-based place of each row in the given order.
+    """Add the 1-based place of each row in the given order (see ``number_rows_counted``)."""
+    return number_rows_counted(df, keys, name)[0]
+
+
+def number_rows_counted(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number") -> tuple[DataFrame, int]:
+    """Add the 1-based place of each row in the given order; also return the row count.
 
     The rows are range-partitioned and sorted, tagged with an increasing id,
     and written once as a table under the session's checkpoint folder, which
-    fixes the ids and cuts the lineage. One small aggregate counts the rows of
-    each sorted partition; a running sum over those counts (one row per
-    partition) gives each partition its offset. No task ever holds more than
-    its own sorted partition, however long the report is, and the input is
-    computed exactly once.
+    fixes the ids and cuts the lineage. The row count of each sorted partition
+    (one number per partition, not data) comes back to the driver, which turns
+    it into partition offsets; a broadcast of those offsets numbers every row.
+    No task ever holds more than its own sorted partition, however long the
+    report is, and the input is computed exactly once.
     """
     spark = df.sparkSession
     tagged = df.orderBy(*sort_columns(keys)).withColumn("_mid", F.monotonically_increasing_id())
@@ -51,14 +56,16 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number"
     tagged.write.parquet(folder)
     tagged = spark.read.parquet(folder)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    counts = sorted((r["_part"], r["_rows"]) for r in tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect())
+    offsets, running = [], 0
+    for p, rows in counts:
+        offsets.append((p, running))
+        running += rows
+    offset_table = spark.createDataFrame(offsets, "_part long, _offset long")
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
     numbered = (
         tagged.withColumn("_part", part)
-        # One row per sorted partition: its size is bounded by the partition count.
-        .join(F.broadcast(offsets), "_part")
+        .join(F.broadcast(offset_table), "_part")
         .withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("int"))
     )
-    return numbered.drop("_mid", "_part", "_offset")
+    return numbered.drop("_mid", "_part", "_offset"), running

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.order import SortKey, number_rows
+from spendlens.operators.order import SortKey, number_rows_counted
 from spendlens.operators.scope import top_agencies
 from spendlens.plans import reports
 from spendlens.plans.base import dashboard_base, notebook_base
@@ -259,6 +259,7 @@ class NumberedSet:
 
     numbered: dict[str, DataFrame]
     columns: dict[str, list[str]]
+    rows: dict[str, int]
 
     def report(self, name: str) -> DataFrame:
         """One report in its own columns and order."""
@@ -272,10 +273,8 @@ class NumberedSet:
         return out
 
     def sizes(self) -> dict[str, int]:
-        """Rows per report, from one small aggregate over the written reports."""
-        rows = self.long_form().groupBy("report").agg(F.count(F.lit(1)).alias("rows")).collect()
-        found = {r["report"]: r["rows"] for r in rows}
-        return {name: int(found.get(name, 0)) for name in self.columns}
+        """Rows per report, counted while numbering."""
+        return dict(self.rows)
 
 
 LONG_FORM_COLUMNS = ["report", "position", "row_number", "key_1", "key_2", "total", "n", "percentage"]
@@ -304,10 +303,14 @@ def numbered_reports(report_set: dict[str, DataFrame], layouts: dict[str, Layout
             _as(layout.n, "bigint").alias("n"),
             _as(layout.percentage, "double").alias("percentage"),
         )
-        return number_rows(part, layout.order, "row_number")
+        return number_rows_counted(part, layout.order, "row_number")
 
     done = run_concurrently([lambda i=i, n=n: number(i, n) for i, n in enumerate(names, start=1)])
-    return NumberedSet(dict(zip(names, done)), {name: list(report_set[name].columns) for name in names})
+    return NumberedSet(
+        {n: d[0] for n, d in zip(names, done)},
+        {n: list(report_set[n].columns) for n in names},
+        {n: d[1] for n, d in zip(names, done)},
+    )
 
 
 def long_form(numbered: NumberedSet | None) -> DataFrame | None:
