@@ -244,3 +244,26 @@ def test_streaming_restart_repeats_nothing(spark, scratch):
     first = spark.read.parquet(out).count()
     run()
     assert spark.read.parquet(out).count() == first > 0
+
+
+def test_dashboard_with_keywords_ranks_on_the_filtered_rows(spark, scratch):
+    from spendlens.plans.report_sets import run_dashboard
+
+    root = tables("sf0.01")
+    long = run_dashboard(spark, f"{root}/naics_extract.parquet", f"{root}/psc_extract.parquet", jobs.SAMPLE_KEYWORDS, 3, scratch)
+    ranking = sorted((r for r in long.collect() if r["report"] == "agency_spending"), key=lambda r: r["row_number"])
+    direct = jobs.keyword_agency_spending(spark, root).collect()
+    assert [(r["key_1"], r["n"]) for r in ranking] == [(d["awarding_agency_name"], d["number_of_transactions"]) for d in direct]
+    for got, want in zip(ranking, direct):
+        assert math.isclose(got["total"], want["total_obligation"], rel_tol=1e-9, abs_tol=1e-6)
+    assert os.path.isdir(os.path.join(scratch, "csv", "agency_spendings"))
+    assert os.path.isdir(os.path.join(scratch, "bundle", "_manifest"))
+
+
+def test_dashboard_keyword_matching_nothing_gives_no_reports(spark, scratch):
+    from spendlens.plans.report_sets import run_dashboard
+
+    root = tables("sf0.01")
+    long = run_dashboard(spark, f"{root}/naics_extract.parquet", f"{root}/psc_extract.parquet", "zz-no-such-text-zz", 3, scratch)
+    assert long.count() == 0
+    assert not os.path.exists(os.path.join(scratch, "csv"))
