@@ -1,10 +1,10 @@
 """Run one job from the command line and write or show its result.
 
     python -m spendlens JOB TABLES_DIR [--out PATH] [--format parquet|csv] [--show N]
-    spark-submit -m spendlens ...   (or spark-submit a wrapper calling main())
 
-The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
-settings given to ``spark-submit`` apply.
+On a cluster, submit a script that calls ``main()``. The session comes from
+``SparkSession.builder.getOrCreate()``, so settings given to ``spark-submit``
+apply.
 """
 
 from __future__ import annotations
