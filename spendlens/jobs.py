@@ -358,7 +358,7 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
 def export_bundle(spark: SparkSession, root: str) -> DataFrame:
     report_set = report_sets.dashboard_reports(*read_extracts(spark, root))
     named = {report_sets.DASHBOARD_NAMES[n]: df for n, df in report_set.items()}
-    return sinks.export_bundle(spark, named, scratch_folder(spark, "bundle"))
+    return sinks.export_bundle(named, scratch_folder(spark, "bundle"), spark=spark)
 
 
 # ---------------------------------------------------------------- raw download files

@@ -361,7 +361,7 @@ def run_dashboard(
             ]
             + [
                 lambda: export_bundle(
-                    spark, labelled, f"{out_root}/bundle", row_counts={DASHBOARD_NAMES[n]: c for n, c in counts.items()}
+                    labelled, f"{out_root}/bundle", row_counts={DASHBOARD_NAMES[n]: c for n, c in counts.items()}
                 )
             ]
         )

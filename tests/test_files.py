@@ -165,7 +165,7 @@ def test_export_skips_empty_and_round_trips(spark, scratch):
 
 def test_bundle_lists_empty_reports(spark, scratch):
     a = spark.createDataFrame([("x", 1)], "k string, v int")
-    manifest = export_bundle(spark, {"First One": a, "Second": a.limit(0)}, scratch)
+    manifest = export_bundle({"First One": a, "Second": a.limit(0)}, scratch)
     got = [(r["position"], r["name"], r["row_count"]) for r in manifest.collect()]
     assert got == [(1, "First One", 1), (2, "Second", 0)]
     assert spark.read.parquet(manifest.collect()[0]["path"]).collect() == [("x", 1)]
