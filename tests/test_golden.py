@@ -131,3 +131,22 @@ def test_top_three_tie_goes_to_the_lower_name(spark):
     tie = [(f"t{i}", name, "10", None, None, None, 2024, None, None, None, None) for i, name in enumerate("DCBA")]
     out = top_agencies(dashboard_base(_frame(spark, tie)), k=3)
     assert [r["awarding_agency_name"] for r in out.collect()] == ["A", "B", "C"]
+
+
+def test_dashboard_without_psc_download_gives_an_empty_psc_report(downloads):
+    from spendlens.plans.report_sets import dashboard_reports
+
+    naics, _ = downloads
+    out = dashboard_reports(naics, None)
+    assert len(out) == 8
+    assert out["agency_psc_spending"].count() == 0
+    assert rows(out["agency_spending"], 3)[0] == ("A", 400.0, 3)
+
+
+def test_dashboard_without_set_aside_column_skips_only_that_report(downloads):
+    from spendlens.plans.report_sets import dashboard_reports
+
+    naics, psc = downloads
+    out = dashboard_reports(naics.drop("type_of_set_aside"), psc.drop("type_of_set_aside"))
+    assert "set_aside_share" not in out and len(out) == 7
+    assert rows(out["business_size_share"], 4)[0] == ("A", "SMALL", 200.0, 40.0)
