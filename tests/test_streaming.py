@@ -66,3 +66,17 @@ def test_distinct_rows_survive_late_repeats(spark, scratch):
     streaming.wait(streaming.start_distinct_rows(rows_stream(spark, folder), out, checkpoint, available_now=True))
     got = sorted((r["contract_transaction_unique_key"], r["last_modified_date"]) for r in spark.read.parquet(out).collect())
     assert got == [("k1", T1), ("k1", T2), ("k2", T1), ("k3", T1)]
+
+
+def test_distinct_rows_on_rocksdb_state(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    streaming.use_rocksdb_state(spark)
+    try:
+        folder = os.path.join(scratch, "in")
+        land(spark, folder)
+        out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+        streaming.wait(streaming.start_distinct_rows(rows_stream(spark, folder), out, checkpoint, available_now=True))
+        assert spark.read.parquet(out).count() == 4
+    finally:
+        spark.conf.set(key, before)
