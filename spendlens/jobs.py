@@ -413,8 +413,8 @@ def validate_extract_schema(spark: SparkSession, root: str) -> DataFrame:
 def upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
     naics, psc = read_extracts(spark, root)
     table = VersionedTable(spark, scratch_folder(spark, "transactions"))
-    table.merge(naics)
-    table.merge(psc)
+    # Both downloads in one batch: one rewrite of the table instead of two.
+    table.merge(naics.unionByName(psc))
     return table.current()
 
 
