@@ -110,6 +110,24 @@ LAYOUTS: dict[str, Layout] = {
     "purchase_card_spending": _fixed_method(PURCHASE_CARD),
 }
 
+# Fixed place of each report in its set.
+NOTEBOOK_ORDER = (
+    "agency_spending_notebook",
+    "agency_all_naics_spending",
+    "agency_single_psc_spending",
+    "business_size_year_spending",
+    "business_size_year_share",
+    "set_aside_pool_share",
+    "top_recipients_notebook",
+    "subcontract_opportunities",
+    "sap_utilization",
+    "award_type_spending",
+    "idv_type_spending",
+    "idc_type_spending",
+    "contract_pricing_spending",
+    "purchase_card_spending",
+)
+
 # Display names of the dashboard reports, in order, and their column labels.
 DASHBOARD_NAMES = {
     "agency_spending": "Agency Spendings",
@@ -280,16 +298,23 @@ class NumberedSet:
 LONG_FORM_COLUMNS = ["report", "position", "row_number", "key_1", "key_2", "total", "n", "percentage"]
 
 
-def numbered_reports(report_set: dict[str, DataFrame], layouts: dict[str, Layout] = LAYOUTS) -> NumberedSet | None:
+def numbered_reports(
+    report_set: dict[str, DataFrame],
+    layouts: dict[str, Layout] = LAYOUTS,
+    positions: dict[str, int] | None = None,
+) -> NumberedSet | None:
     """Number every report of a set by its own order (see ``number_rows``).
 
     Each report is projected to its own columns plus the long-form columns,
-    sorted and written once. The reports are independent, so their jobs are
-    submitted side by side.
+    sorted and written once. ``positions`` gives each report its fixed number
+    in the set (so a skipped report leaves a gap); by default reports are
+    numbered in the order given. The reports are independent, so their jobs
+    are submitted side by side.
     """
     if not report_set:
         return None
     names = list(report_set)
+    places = positions or {name: i for i, name in enumerate(names, start=1)}
 
     def number(position: int, name: str) -> DataFrame:
         df, layout = report_set[name], layouts[name]
@@ -305,7 +330,7 @@ def numbered_reports(report_set: dict[str, DataFrame], layouts: dict[str, Layout
         )
         return number_rows_counted(part, layout.order, "row_number")
 
-    done = run_concurrently([lambda i=i, n=n: number(i, n) for i, n in enumerate(names, start=1)])
+    done = run_concurrently([lambda n=n: number(places[n], n) for n in names])
     return NumberedSet(
         {n: d[0] for n, d in zip(names, done)},
         {n: list(report_set[n].columns) for n in names},
@@ -346,7 +371,8 @@ def run_dashboard(
 
     naics = read_download(spark, naics_path)
     psc = read_download(spark, psc_path) if psc_path else None
-    numbered = numbered_reports(dashboard_reports(naics, psc, keywords, k))
+    positions = {name: i for i, name in enumerate(DASHBOARD_NAMES, start=1)}
+    numbered = numbered_reports(dashboard_reports(naics, psc, keywords, k), positions=positions)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:
         ordered = {name: numbered.report(name) for name in numbered.columns}
@@ -386,7 +412,8 @@ def run_notebook(
     naics = read_download(spark, naics_path)
     psc = read_download(spark, psc_path) if psc_path else None
     subs = spark.read.parquet(subs_path) if subs_path else None
-    numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow))
+    positions = {name: i for i, name in enumerate(NOTEBOOK_ORDER, start=1)}
+    numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow), positions=positions)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:
         counts = numbered.sizes()

@@ -150,3 +150,13 @@ def test_dashboard_without_set_aside_column_skips_only_that_report(downloads):
     out = dashboard_reports(naics.drop("type_of_set_aside"), psc.drop("type_of_set_aside"))
     assert "set_aside_share" not in out and len(out) == 7
     assert rows(out["business_size_share"], 4)[0] == ("A", "SMALL", 200.0, 40.0)
+
+
+def test_skipped_report_keeps_the_other_positions(spark, downloads, scratch):
+    from spendlens.plans.report_sets import DASHBOARD_NAMES, long_form, numbered_reports, dashboard_reports
+
+    naics, psc = downloads
+    report_set = dashboard_reports(naics.drop("type_of_set_aside"), psc.drop("type_of_set_aside"))
+    positions = {name: i for i, name in enumerate(DASHBOARD_NAMES, start=1)}
+    got = {r["report"]: r["position"] for r in long_form(numbered_reports(report_set, positions=positions)).collect()}
+    assert got["award_type_spending"] == 8 and got["sap_utilization"] == 7 and "set_aside_share" not in got
