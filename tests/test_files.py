@@ -192,3 +192,30 @@ def test_csv_reader_matches_an_independent_parser_on_the_downloads(spark, scratc
     want = sorted(((n, tuple(r.get(c) for c in columns)) for n, r in expected), key=repr)
     have = sorted(((r["source_file"], tuple(r[c] for c in columns)) for r in got), key=repr)
     assert have == want
+
+
+def test_xlsx_reader_reads_every_row_of_the_real_workbooks(spark, scratch):
+    """Rows counted straight from each workbook's first sheet equal the records read."""
+    import re
+
+    import pandas as pd
+
+    from conftest import data_dir
+
+    files = pd.read_parquet(os.path.join(data_dir(), "sf0.01", "extract_files.parquet"))
+    files = files[files["file_format"] == "xlsx"]
+    expected = {}
+    for name, content in zip(files["file_name"], files["content"]):
+        write(os.path.join(scratch, name), content)
+        book = zipfile.ZipFile(io.BytesIO(content))
+        workbook = book.read("xl/workbook.xml").decode()
+        first_id = re.search(r'<sheet [^>]*r:id="([^"]+)"', workbook).group(1)
+        rels = book.read("xl/_rels/workbook.xml.rels").decode()
+        target = re.search(r'Id="%s"[^>]*Target="([^"]+)"' % first_id, rels).group(1)
+        sheet = book.read("xl/" + target).decode()
+        expected[name] = len(re.findall(r"<row[ >]", sheet)) - 1
+    got = {}
+    for r in extracts.read_xlsx_extract(spark, scratch).collect():
+        got[r["source_file"]] = got.get(r["source_file"], 0) + 1
+        assert r["contract_transaction_unique_key"] is not None
+    assert got == expected
