@@ -160,3 +160,21 @@ def test_skipped_report_keeps_the_other_positions(spark, downloads, scratch):
     positions = {name: i for i, name in enumerate(DASHBOARD_NAMES, start=1)}
     got = {r["report"]: r["position"] for r in long_form(numbered_reports(report_set, positions=positions)).collect()}
     assert got["award_type_spending"] == 8 and got["sap_utilization"] == 7 and "set_aside_share" not in got
+
+
+def test_join_and_pool_operators_match_the_reports(downloads):
+    from pyspark.sql import functions as F
+
+    from spendlens.operators.scope import agency_totals, attach_pool_total, join_agency_totals
+
+    base = notebook_base(*downloads)
+    parts = (
+        base.where(F.col("action_date_fiscal_year") == 2024)
+        .groupBy("awarding_agency_name", "contracting_officers_determination_of_business_size")
+        .agg(F.sum("amount").alias("total_obligation"))
+    )
+    joined = join_agency_totals(parts, agency_totals(base, keep_null=False))
+    got = sorted((r["awarding_agency_name"], r["contracting_officers_determination_of_business_size"], r["size_obligation"], r["agency_total_obligation"]) for r in joined.collect())
+    assert got == [("A", "SMALL", 100.0, 400.0), ("B", "OTHER", -50.0, 0.0), ("B", "SMALL", 50.0, 0.0), ("O'C", "SMALL", 200.0, 200.0)]
+    pooled = attach_pool_total(parts, base, pool=["A", "O'C"])
+    assert {r["pool_total"] for r in pooled.collect()} == {600.0}
