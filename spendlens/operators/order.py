@@ -39,9 +39,19 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number"
     return number_rows_counted(df, keys, name)[0]
 
 
-def number_rows_counted(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number") -> tuple[DataFrame, int]:
+# A report proven to hold at most this many rows is numbered in one sorted partition.
+SINGLE_PARTITION_ROWS = 1_000_000
+
+
+def number_rows_counted(
+    df: DataFrame, keys: Sequence[SortKey], name: str = "row_number", row_bound: int | None = None
+) -> tuple[DataFrame, int]:
     """Add the 1-based place of each row in the given order; also return the row count.
 
+    ``row_bound`` is a proven upper bound on the rows of ``df``; at or below
+    ``SINGLE_PARTITION_ROWS`` the rows are sorted in one partition, which saves
+    the range-partitioning pass. Without a bound the sort is distributed.
+
     The rows are range-partitioned and sorted, tagged with an increasing id,
     and written once as a table under the session's checkpoint folder, which
     fixes the ids and cuts the lineage. The row count of each sorted partition
@@ -51,7 +61,11 @@ def number_rows_counted(df: DataFrame, keys: Sequence[SortKey], name: str = "row
     report is, and the input is computed exactly once.
     """
     spark = df.sparkSession
-    tagged = df.orderBy(*sort_columns(keys)).withColumn("_mid", F.monotonically_increasing_id())
+    if row_bound is not None and row_bound <= SINGLE_PARTITION_ROWS:
+        ordered = df.coalesce(1).sortWithinPartitions(*sort_columns(keys))
+    else:
+        ordered = df.orderBy(*sort_columns(keys))
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     folder = scratch_folder(spark, "numbered")
     tagged.write.parquet(folder)
     tagged = spark.read.parquet(folder)

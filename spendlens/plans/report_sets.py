@@ -180,12 +180,20 @@ NOTEBOOK_SETS = {
 }
 
 
+class ReportSet(dict):
+    """Report name to report, in order, with proven upper bounds on report sizes."""
+
+    def __init__(self, reports_by_name: dict[str, DataFrame], row_bounds: dict[str, int]):
+        super().__init__(reports_by_name)
+        self.row_bounds = row_bounds
+
+
 def dashboard_reports(
     naics: DataFrame,
     psc: DataFrame | None = None,
     keywords: str | Iterable[str] | None = None,
     k: int = 3,
-) -> dict[str, DataFrame]:
+) -> ReportSet:
     """The dashboard's eight reports over the (optionally keyword-filtered) base.
 
     The base is read once: one grouping-sets aggregate (see ``plans.grouped``)
@@ -201,7 +209,7 @@ def dashboard_reports(
     inputs = grouped_inputs(base, DASHBOARD_SETS)
     agencies = inputs.slice("agency")
     if agencies.isEmpty():
-        return {}
+        return ReportSet({}, {})
     # The k-row scope is written once, so the reports read it instead of re-ranking.
     scope = materialized(top_agencies(agencies, k), "scope")
     build = {
@@ -214,7 +222,10 @@ def dashboard_reports(
         "sap_utilization": ("sap", lambda s: reports.sap_utilization(s, scope, k)),
         "award_type_spending": ("award_type", lambda s: reports.award_type_spending(s, scope, k)),
     }
-    return {name: make(inputs.slice(key)) for name, (key, make) in build.items() if inputs.has(key)}
+    return ReportSet(
+        {name: make(inputs.slice(key)) for name, (key, make) in build.items() if inputs.has(key)},
+        {name: inputs.rows for name in build},
+    )
 
 
 def notebook_reports(
@@ -226,7 +237,7 @@ def notebook_reports(
     psc_code: str = DEFAULT_PSC,
     k: int = 3,
     narrow: bool = False,
-) -> dict[str, DataFrame]:
+) -> ReportSet:
     """The notebook's fourteen reports over the deduplicated base.
 
     The base is read once: one grouping-sets aggregate feeds every report. The
@@ -249,6 +260,7 @@ def notebook_reports(
         "top_recipients_notebook": reports.top_recipients(part("recipient")),
     }
     if subs is not None:
+        # Built from the subawards, not from a slice: no bound from the grouped table.
         out["subcontract_opportunities"] = reports.subcontract_opportunities(subs, part("recipient"))
     out.update(
         {
@@ -260,7 +272,8 @@ def notebook_reports(
             "purchase_card_spending": reports.purchase_card_spending(part("card"), fixed),
         }
     )
-    return out
+    bounds = {name: inputs.rows for name in out if name != "subcontract_opportunities"}
+    return ReportSet(out, bounds)
 
 
 def _as_text(c: str | None) -> Column:
@@ -302,14 +315,16 @@ def numbered_reports(
     report_set: dict[str, DataFrame],
     layouts: dict[str, Layout] = LAYOUTS,
     positions: dict[str, int] | None = None,
+    row_bounds: dict[str, int] | None = None,
 ) -> NumberedSet | None:
     """Number every report of a set by its own order (see ``number_rows``).
 
     Each report is projected to its own columns plus the long-form columns,
     sorted and written once. ``positions`` gives each report its fixed number
     in the set (so a skipped report leaves a gap); by default reports are
-    numbered in the order given. The reports are independent, so their jobs
-    are submitted side by side.
+    numbered in the order given. ``row_bounds`` holds proven upper bounds on
+    report sizes (see ``number_rows_counted``). The reports are independent,
+    so their jobs are submitted side by side.
     """
     if not report_set:
         return None
@@ -328,7 +343,7 @@ def numbered_reports(
             _as(layout.n, "bigint").alias("n"),
             _as(layout.percentage, "double").alias("percentage"),
         )
-        return number_rows_counted(part, layout.order, "row_number")
+        return number_rows_counted(part, layout.order, "row_number", (row_bounds or {}).get(name))
 
     done = run_concurrently([lambda n=n: number(places[n], n) for n in names])
     return NumberedSet(
@@ -372,7 +387,8 @@ def run_dashboard(
     naics = read_download(spark, naics_path)
     psc = read_download(spark, psc_path) if psc_path else None
     positions = {name: i for i, name in enumerate(DASHBOARD_NAMES, start=1)}
-    numbered = numbered_reports(dashboard_reports(naics, psc, keywords, k), positions=positions)
+    report_set = dashboard_reports(naics, psc, keywords, k)
+    numbered = numbered_reports(report_set, positions=positions, row_bounds=report_set.row_bounds)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:
         ordered = {name: numbered.report(name) for name in numbered.columns}
@@ -413,7 +429,8 @@ def run_notebook(
     psc = read_download(spark, psc_path) if psc_path else None
     subs = spark.read.parquet(subs_path) if subs_path else None
     positions = {name: i for i, name in enumerate(NOTEBOOK_ORDER, start=1)}
-    numbered = numbered_reports(notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow), positions=positions)
+    report_set = notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow)
+    numbered = numbered_reports(report_set, positions=positions, row_bounds=report_set.row_bounds)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:
         counts = numbered.sizes()
