@@ -178,3 +178,22 @@ def test_join_and_pool_operators_match_the_reports(downloads):
     assert got == [("A", "SMALL", 100.0, 400.0), ("B", "OTHER", -50.0, 0.0), ("B", "SMALL", 50.0, 0.0), ("O'C", "SMALL", 200.0, 200.0)]
     pooled = attach_pool_total(parts, base, pool=["A", "O'C"])
     assert {r["pool_total"] for r in pooled.collect()} == {600.0}
+
+
+def test_code_lists_without_a_download_or_column_are_empty(spark, downloads):
+    from spendlens.operators.aggregate import distinct_naics_codes, distinct_psc_codes
+
+    naics, psc = downloads
+    assert distinct_psc_codes(None).count() == 0
+    assert distinct_psc_codes(psc.drop("product_or_service_code")).count() == 0
+    assert distinct_naics_codes(naics.drop("naics_code")).count() == 0
+    assert [r[0] for r in distinct_naics_codes(naics).collect()] == ["541611", "541612"]
+
+
+def test_label_columns_renames_by_position(spark):
+    from spendlens.operators.prepare import label_columns
+
+    df = spark.createDataFrame([("A", 1.0, 2)], "awarding_agency_name string, total_obligation double, number_of_transactions bigint")
+    out = label_columns(df, ["Awarding Agency", "Total Spending", "Number of Transactions"])
+    assert out.columns == ["Awarding Agency", "Total Spending", "Number of Transactions"]
+    assert tuple(out.collect()[0]) == ("A", 1.0, 2)
