@@ -59,5 +59,5 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     costs a re-read, not a recomputation.
     """
     folder = scratch_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.parquet(folder)
