@@ -21,6 +21,8 @@ DEPTH = 32
 BATCHES = 4
 #: Different surroundings of one suffix that a task compares at most.
 CROWD = 2_000
+#: Rows that a task hands on at once.
+ROWS = 20_000
 _ODD = 0xD6E8FEB86659FD93
 _VALUE = np.random.default_rng(5).integers(1, 1 << 64, 256, dtype=np.uint64)
 _POWER = np.full(BLOCK, _ODD, np.uint64)
@@ -85,6 +87,25 @@ class SuffixIndex:
         return found.distinct()
 
 
+def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[list[list[tuple]]]:
+    """The groups of rows with one ``key`` from sorted batches, many at a time."""
+    last: list[tuple] = []
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
+        rows = list(zip(*(batch[c].tolist() for c in batch.columns), strict=True))
+        at = batch.columns.get_loc(key)
+        if last and rows and rows[0][at] != last[0][at]:
+            yield [last]
+            last = []
+        edges = [0, *cuts.tolist(), len(rows)]
+        groups = [rows[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        groups[0] = last + groups[0]
+        last = groups.pop()
+        yield groups
+    if last:
+        yield [last]
+
+
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -185,10 +206,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return id_, content, pos, copies, first, last, part - (1 << 63), xxhash.xxh3_64_intdigest(around[at - b : at - a + length], a * length + b) - (1 << 63), around, at
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
         for batch in batches:
             for id_, content, text, pos, copies in zip(*(batch[c] for c in ("id", "content", "text", "pos", "copies")), strict=True):
                 data = _bytes(text)
-                yield pd.DataFrame([keyed(id_, content, p, n, 0, reach, *_surroundings(data, p, length)) for p, n in zip(pos.tolist(), copies.tolist(), strict=True)], columns=columns)
+                rows += [keyed(id_, content, p, n, 0, reach, *_surroundings(data, p, length)) for p, n in zip(pos.tolist(), copies.tolist(), strict=True)]
+                if len(rows) >= ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     def halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -201,11 +227,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         rows.append(keyed(r.id, r.content, r.pos, r.copies, a, b, r.around, r.at))
             yield pd.DataFrame(rows, columns=columns)
 
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        group = list(zip(rows["around"], rows["at"], rows["copies"], strict=True))
-        found = repeated_strings(group, int(rows["first"].iloc[0]), int(rows["last"].iloc[0]), length)
-        own = list(zip(rows["id"], rows["content"], rows["pos"], strict=True))
-        return pd.DataFrame([(*own[k], a, b) for k, spans in found.items() for a, b in spans], columns=["id", "content", "pos", "first", "last"])
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in _groups(batches, "part"):
+            found = []
+            for rows in groups:
+                spans = repeated_strings([r[7:] for r in rows], rows[0][4], rows[0][5], length)
+                found += [(*rows[k][:3], a, b) for k, own in spans.items() for a, b in own]
+            yield pd.DataFrame(found, columns=["id", "content", "pos", "first", "last"])
 
     with_text = texts.dropDuplicates(["id", "content"]).join(wanted, ["id", "content"])
     open_ = materialized(with_text.select("id", "content", "text", "y.pos", "y.copies").mapInPandas(members, member), "suffixes")
@@ -213,7 +241,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         crowded = materialized(open_.groupBy("part").count().where(F.col("count") > CROWD).select("part"), "suffixes")
         some = bool(crowded.take(1))
         calm = open_.join(crowded, "part", "left_anti") if some else open_
-        whole = whole.unionByName(calm.groupBy("part").applyInPandas(compared, f"{place}, first int, last int"))
+        whole = whole.unionByName(
+            calm.select("id", "content", "pos", "part", "first", "last", "alike", "around", "at", "copies")
+            .repartition("part")
+            .sortWithinPartitions("part")
+            .mapInPandas(compared, f"{place}, first int, last int")
+        )
         if not some:
             break
         parts = materialized(open_.join(crowded, "part", "left_semi").mapInPandas(halves, member), "suffixes")
