@@ -19,8 +19,8 @@ from spendlens.session import materialized
 DEPTH = 32
 #: Batches in which a corpus enters the index.
 BATCHES = 4
-#: Different surroundings of one suffix that a task compares at most.
-CROWD = 2_000
+#: Different surroundings of one suffix that a task compares at most, about 25 MB of text.
+CROWD = 32_768
 #: Rows that a task hands on at once.
 ROWS = 20_000
 _ODD = 0xD6E8FEB86659FD93
