@@ -26,6 +26,7 @@ from spendlens.schema import (
     NAICS,
     PSC,
     RAW_AMOUNT,
+    RECIPIENT_UEI,
     SAP,
     SET_ASIDE,
     SOURCE,
@@ -513,3 +514,10 @@ def new_recipients_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
 
 def award_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.award_size_distribution(_dashboard(spark, root))
+
+
+def recipient_retention_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each agency's recipients of a fiscal year that win there again in the next one."""
+    columns = (AGENCY, FISCAL_YEAR, RECIPIENT_UEI)
+    naics, psc = (read_table(spark, root, name).select(*columns) for name in ("naics_extract", "psc_extract"))
+    return reports.recipient_retention(naics.unionByName(psc))

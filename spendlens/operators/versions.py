@@ -15,14 +15,14 @@ from spendlens.functions.rows import FINGERPRINT, fingerprint
 from spendlens.schema import MODIFIED, RAW_AMOUNT, TXN_KEY
 
 
-def latest_versions(df: DataFrame, key: str = TXN_KEY, modified: str = MODIFIED) -> DataFrame:
+def latest_versions(df: DataFrame, key: str = TXN_KEY, modified: str = MODIFIED, ties: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the latest modification time.
 
     Filtering ``row_number() <= 1`` lets Spark keep only the newest row per key
     within every split before the shuffle, so a key with many versions sends
     one row per split, not all of its history.
     """
-    w = Window.partitionBy(key).orderBy(F.col(modified).desc_nulls_last())
+    w = Window.partitionBy(key).orderBy(F.col(modified).desc_nulls_last(), *ties)
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") <= 1).drop("_version")
 
 
@@ -30,10 +30,13 @@ def merge_latest(target: DataFrame | None, updates: DataFrame, key: str = TXN_KE
     """The target after merging updates: per key, a row replaces the kept one only if newer.
 
     Merging the same rows again, or rows older than the kept ones, changes
-    nothing. Ties between equal-time rows pick one of the copies.
+    nothing. Of rows with equal times the target's stays.
     """
-    stacked = updates if target is None else target.unionByName(updates.select(*target.columns))
-    return latest_versions(stacked, key, modified)
+    if target is None:
+        return latest_versions(updates, key, modified)
+    new = updates.select(*target.columns).withColumn("_new", F.lit(1))
+    stacked = target.withColumn("_new", F.lit(0)).unionByName(new)
+    return latest_versions(stacked, key, modified, ["_new"]).drop("_new")
 
 
 def transaction_corrections(

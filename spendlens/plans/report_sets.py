@@ -13,7 +13,8 @@ reports, so the agencies are ranked once per run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import warnings
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,10 @@ from spendlens.operators.order import SortKey, number_rows_counted
 from spendlens.operators.scope import top_agencies
 from spendlens.plans import reports
 from spendlens.plans.base import dashboard_base, notebook_base
-from spendlens.plans.grouped import grouped_inputs
+from spendlens.plans.grouped import GroupedInputs, grouped_inputs
 from spendlens.session import materialized, run_concurrently
 from spendlens.schema import (
+    PRIME_OUTLAY,
     AGENCY,
     AWARD_TYPE,
     BUSINESS_SIZE,
@@ -180,20 +182,12 @@ NOTEBOOK_SETS = {
 }
 
 
-class ReportSet(dict):
-    """Report name to report, in order, with proven upper bounds on report sizes."""
-
-    def __init__(self, reports_by_name: dict[str, DataFrame], row_bounds: dict[str, int]):
-        super().__init__(reports_by_name)
-        self.row_bounds = row_bounds
-
-
 def dashboard_reports(
     naics: DataFrame,
     psc: DataFrame | None = None,
     keywords: str | Iterable[str] | None = None,
     k: int = 3,
-) -> ReportSet:
+) -> dict[str, DataFrame]:
     """The dashboard's eight reports over the (optionally keyword-filtered) base.
 
     The base is read once: one grouping-sets aggregate (see ``plans.grouped``)
@@ -209,7 +203,7 @@ def dashboard_reports(
     inputs = grouped_inputs(base, DASHBOARD_SETS)
     agencies = inputs.slice("agency")
     if agencies.isEmpty():
-        return ReportSet({}, {})
+        return {}
     # The k-row scope is written once, so the reports read it instead of re-ranking.
     scope = materialized(top_agencies(agencies, k), "scope")
     build = {
@@ -222,10 +216,15 @@ def dashboard_reports(
         "sap_utilization": ("sap", lambda s: reports.sap_utilization(s, scope, k)),
         "award_type_spending": ("award_type", lambda s: reports.award_type_spending(s, scope, k)),
     }
-    return ReportSet(
-        {name: make(inputs.slice(key)) for name, (key, make) in build.items() if inputs.has(key)},
-        {name: inputs.rows for name in build},
-    )
+    return _available(build, inputs)
+
+
+def _available(build: dict[str, tuple], inputs: GroupedInputs) -> dict[str, DataFrame]:
+    """The reports whose columns the downloads have; a warning names each other one."""
+    for name, (key, _) in build.items():
+        if not inputs.has(key):
+            warnings.warn(f"{name} is skipped: the downloads lack one of its columns", stacklevel=3)
+    return {name: make(inputs.slice(key)) for name, (key, make) in build.items() if inputs.has(key)}
 
 
 def notebook_reports(
@@ -237,7 +236,7 @@ def notebook_reports(
     psc_code: str = DEFAULT_PSC,
     k: int = 3,
     narrow: bool = False,
-) -> ReportSet:
+) -> dict[str, DataFrame]:
     """The notebook's fourteen reports over the deduplicated base.
 
     The base is read once: one grouping-sets aggregate feeds every report. The
@@ -249,31 +248,25 @@ def notebook_reports(
     inputs = grouped_inputs(notebook_base(naics, psc, narrow=narrow), NOTEBOOK_SETS)
     fixed = list(agencies)
     scope = materialized(top_agencies(inputs.slice("agency"), k, keep_null=False), "scope")
-    part = inputs.slice
-    out = {
-        "agency_spending_notebook": reports.agency_spending(part("agency"), keep_null=False),
-        "agency_all_naics_spending": reports.agency_all_naics_spending(part("naics"), scope, k),
-        "agency_single_psc_spending": reports.agency_single_psc_spending(part("psc"), psc_code, scope, k),
-        "business_size_year_spending": reports.business_size_year_spending(part("size_year"), year, scope, k),
-        "business_size_year_share": reports.business_size_year_share(part("size_year"), year, scope, k),
-        "set_aside_pool_share": reports.set_aside_pool_share(part("set_aside"), fixed, scope, k),
-        "top_recipients_notebook": reports.top_recipients(part("recipient")),
+    build = {
+        "agency_spending_notebook": ("agency", lambda s: reports.agency_spending(s, keep_null=False)),
+        "agency_all_naics_spending": ("naics", lambda s: reports.agency_all_naics_spending(s, scope, k)),
+        "agency_single_psc_spending": ("psc", lambda s: reports.agency_single_psc_spending(s, psc_code, scope, k)),
+        "business_size_year_spending": ("size_year", lambda s: reports.business_size_year_spending(s, year, scope, k)),
+        "business_size_year_share": ("size_year", lambda s: reports.business_size_year_share(s, year, scope, k)),
+        "set_aside_pool_share": ("set_aside", lambda s: reports.set_aside_pool_share(s, fixed, scope, k)),
+        "top_recipients_notebook": ("recipient", lambda s: reports.top_recipients(s)),
+        "subcontract_opportunities": ("recipient", lambda s: reports.subcontract_opportunities(subs, s)),
+        "sap_utilization": ("sap", lambda s: reports.sap_utilization(s, fixed)),
+        "award_type_spending": ("award_type", lambda s: reports.award_type_spending(s, fixed)),
+        "idv_type_spending": ("idv", lambda s: reports.idv_type_spending(s, fixed)),
+        "idc_type_spending": ("idc", lambda s: reports.idc_type_spending(s, fixed)),
+        "contract_pricing_spending": ("pricing", lambda s: reports.contract_pricing_spending(s, fixed)),
+        "purchase_card_spending": ("card", lambda s: reports.purchase_card_spending(s, fixed)),
     }
-    if subs is not None:
-        # Built from the subawards, not from a slice: no bound from the grouped table.
-        out["subcontract_opportunities"] = reports.subcontract_opportunities(subs, part("recipient"))
-    out.update(
-        {
-            "sap_utilization": reports.sap_utilization(part("sap"), fixed),
-            "award_type_spending": reports.award_type_spending(part("award_type"), fixed),
-            "idv_type_spending": reports.idv_type_spending(part("idv"), fixed),
-            "idc_type_spending": reports.idc_type_spending(part("idc"), fixed),
-            "contract_pricing_spending": reports.contract_pricing_spending(part("pricing"), fixed),
-            "purchase_card_spending": reports.purchase_card_spending(part("card"), fixed),
-        }
-    )
-    bounds = {name: inputs.rows for name in out if name != "subcontract_opportunities"}
-    return ReportSet(out, bounds)
+    if subs is None:
+        del build["subcontract_opportunities"]
+    return _available(build, inputs)
 
 
 def _as_text(c: str | None) -> Column:
@@ -315,16 +308,14 @@ def numbered_reports(
     report_set: dict[str, DataFrame],
     layouts: dict[str, Layout] = LAYOUTS,
     positions: dict[str, int] | None = None,
-    row_bounds: dict[str, int] | None = None,
 ) -> NumberedSet | None:
     """Number every report of a set by its own order (see ``number_rows``).
 
     Each report is projected to its own columns plus the long-form columns,
     sorted and written once. ``positions`` gives each report its fixed number
     in the set (so a skipped report leaves a gap); by default reports are
-    numbered in the order given. ``row_bounds`` holds proven upper bounds on
-    report sizes (see ``number_rows_counted``). The reports are independent,
-    so their jobs are submitted side by side.
+    numbered in the order given. The reports are independent, so
+    their jobs are submitted side by side.
     """
     if not report_set:
         return None
@@ -343,7 +334,7 @@ def numbered_reports(
             _as(layout.n, "bigint").alias("n"),
             _as(layout.percentage, "double").alias("percentage"),
         )
-        return number_rows_counted(part, layout.order, "row_number", (row_bounds or {}).get(name))
+        return number_rows_counted(part, layout.order)
 
     done = run_concurrently([lambda n=n: number(places[n], n) for n in names])
     return NumberedSet(
@@ -358,20 +349,31 @@ def long_form(numbered: NumberedSet | None) -> DataFrame | None:
     return None if numbered is None else numbered.long_form()
 
 
-def read_download(spark, path: str) -> DataFrame:
-    """A download given by path: a staged Parquet table, or raw CSV / XLSX files."""
-    from spendlens.sources.extracts import load_extract
+def read_download(spark, paths: str | Sequence[str]) -> DataFrame:
+    """A download given by path: staged Parquet tables, or raw CSV / XLSX files.
+
+    Raw values stay text, so that equal rows of two files compare as equal, but for the
+    fiscal year, which some files write as ``2024.0``. The file a row came from is no part of it.
+    """
+    from spendlens.sources.extracts import FILE_COL, fiscal_year, load_extract
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths[0].lower().endswith((".csv", ".xlsx")):
+        return spark.read.parquet(*paths)
+    df = load_extract(spark, paths).drop(FILE_COL)
+    return df.withColumn(FISCAL_YEAR, fiscal_year()) if FISCAL_YEAR in df.columns else df
+
 
-    lower = path.lower()
-    if lower.endswith(".csv") or lower.endswith(".xlsx"):
-        return load_extract(spark, path)
-    return spark.read.parquet(path)
+def read_subawards(spark, paths: str | Sequence[str]) -> DataFrame:
+    """Subaward reports, read as ``read_download`` does, with their outlays as numbers."""
+    df = read_download(spark, paths)
+    return df.withColumn(PRIME_OUTLAY, F.col(PRIME_OUTLAY).try_cast("double"))
 
 
 def run_dashboard(
     spark,
-    naics_path: str,
-    psc_path: str | None = None,
+    naics_path: str | Sequence[str],
+    psc_path: str | Sequence[str] | None = None,
     keywords: str | None = None,
     k: int = 3,
     out_root: str | None = None,
@@ -388,7 +390,7 @@ def run_dashboard(
     psc = read_download(spark, psc_path) if psc_path else None
     positions = {name: i for i, name in enumerate(DASHBOARD_NAMES, start=1)}
     report_set = dashboard_reports(naics, psc, keywords, k)
-    numbered = numbered_reports(report_set, positions=positions, row_bounds=report_set.row_bounds)
+    numbered = numbered_reports(report_set, positions=positions)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:
         ordered = {name: numbered.report(name) for name in numbered.columns}
@@ -412,9 +414,9 @@ def run_dashboard(
 
 def run_notebook(
     spark,
-    naics_path: str,
-    psc_path: str | None = None,
-    subs_path: str | None = None,
+    naics_path: str | Sequence[str],
+    psc_path: str | Sequence[str] | None = None,
+    subs_path: str | Sequence[str] | None = None,
     agencies: Iterable[str] = FIXED_AGENCIES,
     year: int = DEFAULT_YEAR,
     psc_code: str = DEFAULT_PSC,
@@ -427,10 +429,10 @@ def run_notebook(
 
     naics = read_download(spark, naics_path)
     psc = read_download(spark, psc_path) if psc_path else None
-    subs = spark.read.parquet(subs_path) if subs_path else None
+    subs = read_subawards(spark, subs_path) if subs_path else None
     positions = {name: i for i, name in enumerate(NOTEBOOK_ORDER, start=1)}
     report_set = notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow)
-    numbered = numbered_reports(report_set, positions=positions, row_bounds=report_set.row_bounds)
+    numbered = numbered_reports(report_set, positions=positions)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:
         counts = numbered.sizes()

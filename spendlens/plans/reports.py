@@ -569,6 +569,26 @@ def new_recipients_by_fiscal_year(base: DataFrame) -> DataFrame:
     return order_report(g, [(AGENCY, "asc"), (FISCAL_YEAR, "asc")])
 
 
+def recipient_retention(rows: DataFrame) -> DataFrame:
+    """Per agency and fiscal year: recipients that win there again in the next fiscal year, and their share.
+
+    The year after the latest one cannot be judged and gives NULL. Copies of a row change nothing.
+    """
+    wins = rows.select(AGENCY, FISCAL_YEAR, RECIPIENT_UEI).dropna().distinct()
+    again = wins.select(AGENCY, (F.col(FISCAL_YEAR) - 1).alias(FISCAL_YEAR), RECIPIENT_UEI, F.lit(1).alias("_again"))
+    years = wins.select((F.col(FISCAL_YEAR) - 1).alias(FISCAL_YEAR), F.lit(True).alias("_judged")).distinct()
+    g = wins.join(again, [AGENCY, FISCAL_YEAR, RECIPIENT_UEI], "left").groupBy(AGENCY, FISCAL_YEAR)
+    g = g.agg(F.count(F.lit(1)).alias("recipients"), F.count("_again").alias("_returning")).join(years, FISCAL_YEAR, "left")
+    returning = F.when(F.col("_judged"), F.col("_returning"))
+    return g.select(
+        AGENCY,
+        FISCAL_YEAR,
+        "recipients",
+        returning.alias("returning_recipients"),
+        percent_of(returning, F.col("recipients")).alias("retention_percentage"),
+    )
+
+
 # Award-size bands, in dollars: micro-purchase, up to the simplified acquisition
 # threshold, up to one million, and above.
 AMOUNT_BANDS = ((10000.0, "under 10K"), (250000.0, "10K to 250K"), (1000000.0, "250K to 1M"))

@@ -81,6 +81,7 @@ def csv_records(content: bytes) -> Iterator[list[str]]:
     line ends, quoted fields holding commas, doubled quotes or newlines.
     Blank lines are not records."""
     text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
+    csv.field_size_limit(len(content) + 1)  # a field may be as long as its file
     for record in csv.reader(text):
         if record:
             yield record

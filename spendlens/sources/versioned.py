@@ -3,8 +3,8 @@
 Each merge writes a complete new version ``root/v=<n>`` next to the previous
 one and never rewrites the version it reads. A version counts once a row
 naming it is appended to the commit log ``root/_commits`` (a small Parquet
-table), so a half-written version is never read. Writing version ``n`` again
-(a replayed batch) overwrites it with the same content and logs it again.
+table), so a half-written version is never read. A stream names itself and its
+batch in the log, so a replayed batch is recognised and changes nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ class VersionedTable:
         """Committed version numbers, ascending."""
         try:
             log = self.spark.read.parquet(self._log)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(r["version"] for r in log.select("version").distinct().collect())
 
@@ -43,24 +45,24 @@ class VersionedTable:
         committed = self.versions()
         return self.spark.read.parquet(self.path(committed[-1])) if committed else None
 
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write a whole version, then commit it."""
-        df.write.mode("overwrite").parquet(self.path(version))
-        self.spark.range(1).select(F.lit(int(version)).alias("version")).write.mode("append").parquet(self._log)
+    def has_batch(self, stream: str, batch: int) -> bool:
+        """Whether this batch of the stream has been committed before."""
+        if not self.versions():
+            return False
+        log = self.spark.read.parquet(self._log)
+        return bool(log.where((F.col("stream") == stream) & (F.col("batch") == batch)).take(1))
 
-    def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Merge rows in: per key the row with the latest modification time wins.
+    def write(self, df: DataFrame, stream: str | None = None, batch: int | None = None) -> int:
+        """Write a whole next version, then commit it; return its number."""
+        version = max(self.versions(), default=0) + 1
+        df.write.mode("overwrite").parquet(self.path(version))
+        entry = self.spark.createDataFrame([(version, stream, batch)], "version int, stream string, batch long")
+        entry.write.mode("append").parquet(self._log)
+        return version
 
-        ``version`` names the version to write (a stream passes its batch id, so
-        a replayed batch rewrites the same version from the same input); by
-        default the next one. The merge reads the latest committed version
-        below it.
-        """
-        committed = self.versions()
-        target_version = version if version is not None else (committed[-1] + 1 if committed else 1)
-        below = [v for v in committed if v < target_version]
-        current = self.spark.read.parquet(self.path(below[-1])) if below else None
+    def merge(self, updates: DataFrame, stream: str | None = None, batch: int | None = None) -> int:
+        """Merge rows in: per key the row with the latest modification time wins."""
+        current = self.current()
         if current is not None:
             updates = updates.select(*current.columns)
-        self.write(merge_latest(current, updates, self.key, self.modified), target_version)
-        return target_version
+        return self.write(merge_latest(current, updates, self.key, self.modified), stream, batch)

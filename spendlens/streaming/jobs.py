@@ -84,15 +84,16 @@ def start_agency_totals(rows: DataFrame, out: str, checkpoint: str, available_no
     """Running obligation total and transaction count per agency (NULL a group).
 
     Rows are cleaned as in the dashboard profile. After every batch the whole
-    result (one row per agency seen) is written as version ``batch id + 1`` of
-    ``out``; a replayed batch rewrites the same version.
+    result (one row per agency seen) is written as the next version of ``out``;
+    a replayed batch changes nothing.
     """
     cleaned = rows.withColumn(AMOUNT, dashboard_amount(RAW_AMOUNT))
     totals = cleaned.groupBy(AGENCY).agg(total(), row_count())
     table = VersionedTable(rows.sparkSession, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id + 1)
+        if not table.has_batch(checkpoint, batch_id):
+            table.write(batch, checkpoint, batch_id)
 
     return _writer(totals, checkpoint, available_now).outputMode("complete").foreachBatch(write).start()
 
@@ -135,12 +136,13 @@ def start_distinct_rows(
 def start_upsert(rows: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Merge every batch into the versioned table: a row wins only if it is newer.
 
-    Batch ``n`` writes version ``n + 1`` from version ``n`` and the batch, so a
-    replayed batch reproduces the same version.
+    Each batch writes the next version. The checkpoint folder names the stream in
+    the table's log, so a replayed batch is merged once.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        if not table.has_batch(checkpoint, batch_id):
+            table.merge(batch, checkpoint, batch_id)
 
     return _writer(rows, checkpoint, available_now).foreachBatch(merge).start()
 

@@ -36,13 +36,3 @@ def test_fingerprint_ignores_column_order(spark):
     one = df.select(*fingerprint(["p", "q"])).collect()[0]
     two = df.select(F.col("q"), F.col("p")).select(*fingerprint(["q", "p"])).collect()[0]
     assert tuple(one) == tuple(two)
-
-
-def test_bounded_numbering_matches_the_distributed_one(spark):
-    rows = [(i % 5, float((i * 7) % 11), f"k{i:04d}") for i in range(800)]
-    df = spark.createDataFrame(rows, "a int, b double, c string").repartition(9)
-    keys = [("a", "desc"), ("b", "asc"), ("c", "asc")]
-    wide, n1 = number_rows_counted(df, keys, "n")
-    narrow, n2 = number_rows_counted(df, keys, "n", row_bound=800)
-    assert n1 == n2 == 800
-    assert sorted(tuple(r) for r in wide.collect()) == sorted(tuple(r) for r in narrow.collect())
