@@ -131,7 +131,7 @@ def find_in_text(index: PhraseIndex, text: str, coverage: float, band: int) -> l
             taken.append((template, matches / len(index.texts[template]), start, end))
     raw = text.encode("utf-8", "surrogatepass") if taken else b""
     place = lambda byte: len(raw[:byte].decode("utf-8", "surrogatepass"))
-    return sorted((k, c, place(starts[a]), place(ends[b - 1])) for k, c, a, b in taken)
+    return [(k, c, place(starts[a]), place(ends[b - 1])) for k, c, a, b in sorted(taken, key=lambda t: t[2])]
 
 
 def find_licenses(
