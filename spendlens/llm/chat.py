@@ -92,7 +92,8 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("conv").orderBy(F.desc(F.col("total") / F.col("depth")), "node"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("conv", "branch", "node")
     for level in reversed(levels):  # every distance to the leaf is a sum of different powers of two
-        path = materialized(path.unionByName(path.join(level, ["conv", "node"]).select("conv", "branch", F.col("up").alias("node"))), "paths")
+        both = F.explode(F.array_compact(F.array("node", "up"))).alias("node")
+        path = path.join(level, ["conv", "node"], "left").select("conv", "branch", both)
     return path.join(state.select("conv", "node", "depth"), ["conv", "node"]).select("conv", "branch", "depth", "node")
 
 
