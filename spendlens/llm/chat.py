@@ -102,8 +102,9 @@ def format_chats(tree: DataFrame, branches: int = 1) -> DataFrame:
 
     ``tree`` adds ``role`` and ``text`` to what ``best_paths`` needs. ``mask`` holds start
     and end, in characters, of every assistant text. ``read_back`` gives the turns again.
+    NULL is a conversation like any other.
     """
-    tree = materialized(tree, "chats")
+    tree = materialized(tree.withColumn("conv", F.struct("conv")), "chats")  # structs are equal even if they hold NULL
     turns = best_paths(tree, branches).join(tree.select("conv", "node", "role", "text"), ["conv", "node"])
     turns = turns.groupBy("conv", "branch").agg(F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("t"))
 
@@ -111,7 +112,7 @@ def format_chats(tree: DataFrame, branches: int = 1) -> DataFrame:
     def rendered(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([render(list(r), list(t)) for r, t in zip(roles, texts, strict=True)], columns=["formatted", "mask"])
 
-    return turns.select("conv", "branch", rendered("t.role", "t.text").alias("x")).select("conv", "branch", "x.*")
+    return turns.select("conv", "branch", rendered("t.role", "t.text").alias("x")).select("conv.conv", "branch", "x.*")
 
 
 def digests(formatted: DataFrame) -> DataFrame:
