@@ -72,23 +72,22 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
     known = tree.select("conv", F.col("node").alias("parent"))
     jumps = tree.join(known, ["conv", "parent"], "left_semi").select("conv", "node", "parent", "score")
     roots = tree.join(jumps, ["conv", "node"], "left_anti").select("conv", "node", F.lit(None).cast("long").alias("parent"), "score")
-    state = materialized(jumps.unionByName(roots).select("conv", "node", F.col("parent").cast("long").alias("up"), F.col("score").alias("total"), F.lit(1).alias("depth")), "paths")
-    levels, left = [], state.where("up is not null").count()
+    known = jumps.unionByName(roots).select("conv", "node", F.col("parent").cast("long").alias("up"), F.col("score").alias("total"), F.lit(1).alias("depth"))
+    moved = known = materialized(known, "paths")
+    state, levels, left = moved.where("up is null"), [], moved.where("up is not null").count()
     while left:
-        levels.append(state.where("up is not null").select("conv", "node", "up"))
-        above = state.select("conv", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("steps"))
-        joined = state.join(above, ["conv", "up"], "left")
-        state = materialized(
-            joined.select(
-                "conv", "node", F.col("next").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
-            ),
-            "paths",
-        )
-        before, left = left, state.where("up is not null").count()
+        below = moved.where("up is not null")
+        levels.append(below.select("conv", "node", "up"))
+        # Only nodes that others still point to are looked up, so one long path doesn't carry all short ones along.
+        known = materialized(known.join(below.select("conv", F.col("up").alias("node")).distinct(), ["conv", "node"], "left_semi"), "paths")
+        above = known.select("conv", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("steps"))
+        total, depth = (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("steps")).alias("depth")
+        moved = materialized(below.join(above, ["conv", "up"]).select("conv", "node", F.col("next").alias("up"), total, depth), "paths")
+        known, state = moved.unionByName(known.where("up is null")), state.unionByName(moved.where("up is null"))
+        before, left = left, moved.where("up is not null").count()
         if left == before:  # only cycles are left
             break
-    leaves = state.where("up is null").join(jumps.select("conv", F.col("parent").alias("node")).distinct(), ["conv", "node"], "left_anti")
+    leaves = state.join(jumps.select("conv", F.col("parent").alias("node")).distinct(), ["conv", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("conv").orderBy(F.desc(F.col("total") / F.col("depth")), "node"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("conv", "branch", "node")
     for level in reversed(levels):  # every distance to the leaf is a sum of different powers of two
