@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import amounts
 from spendlens.functions.text import code_as_text as code_text
 from spendlens.operators import aggregate, filters, order, prepare, quality, scope, versions
-from spendlens.plans import report_sets, reports
+from spendlens.plans import report_sets, reports, research
 from spendlens.plans.base import dashboard_base, notebook_base
 from spendlens.schema import (
     AGENCY,
@@ -521,3 +521,20 @@ def recipient_retention_by_agency(spark: SparkSession, root: str) -> DataFrame:
     columns = (AGENCY, FISCAL_YEAR, RECIPIENT_UEI)
     naics, psc = (read_table(spark, root, name).select(*columns) for name in ("naics_extract", "psc_extract"))
     return reports.recipient_retention(naics.unionByName(psc))
+
+
+def award_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who bought what from whom with each award, over which time and for how much, corrections applied."""
+    naics, psc = read_extracts(spark, root)
+    return research.award_history(prepare.combine_extracts(naics, psc))
+
+
+def competitor_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The competitors of the recipient with the most transactions, in the markets they share."""
+    return research.competitor_comparison(_dashboard(spark, root))
+
+
+def keyword_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Further search words: those typical of the descriptions that the sample keywords match."""
+    naics, psc = read_extracts(spark, root)
+    return research.keyword_suggestions(prepare.combine_extracts(naics, psc), SAMPLE_KEYWORDS)
