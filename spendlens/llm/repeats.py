@@ -187,14 +187,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = SuffixIndex()
     for batch in range(BATCHES):
         index.add(suffixes.where(F.pmod("content", F.lit(BATCHES)) == batch).select("suffix"))
-    shared = materialized(suffixes.join(index.repeated_suffixes(), "suffix", "left_semi"), "suffixes")
+    # Joins with written tables can split the rows of one very common suffix.
+    repeated = materialized(index.repeated_suffixes(), "suffixes")
+    shared = materialized(suffixes.join(repeated, "suffix", "left_semi"), "suffixes")
 
     # Suffixes with the same surroundings repeat all strings around them. The others are compared with all different ones.
     kinds = shared.groupBy("suffix", "around").agg(F.count("*").alias("copies"), F.min(F.struct("id", "content", "pos")).alias("x"))
     kinds = materialized(kinds, "suffixes")
     twins = shared.join(kinds.where("copies > 1").select("suffix", "around"), ["suffix", "around"], "left_semi")
     whole = twins.select("id", "content", "pos", F.lit(0).alias("first"), F.lit(reach).alias("last"))
-    mixed = kinds.where("copies = 1").select("suffix").distinct()
+    mixed = materialized(kinds.where("copies = 1").select("suffix").distinct(), "suffixes")
     wanted = kinds.join(mixed, "suffix", "left_semi").select("x.id", "x.content", F.struct("x.pos", "copies").alias("y"))
     wanted = wanted.groupBy("id", "content").agg(F.collect_list("y").alias("y"))
     member = f"{place}, copies long, first int, last int, part long, alike long, around binary, at int"
