@@ -1,9 +1,12 @@
-"""Row numbering and row fingerprints on made-up rows."""
+"""Single steps on made-up rows, with answers worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.functions.rows import fingerprint
+from spendlens.operators import filters, prepare
 from spendlens.operators.order import number_rows_counted
+from spendlens.sources.extracts import write_files
 
 
 def test_numbering_spans_many_partitions(spark):
@@ -36,3 +39,40 @@ def test_fingerprint_ignores_column_order(spark):
     one = df.select(*fingerprint(["p", "q"])).collect()[0]
     two = df.select(F.col("q"), F.col("p")).select(*fingerprint(["q", "p"])).collect()[0]
     assert tuple(one) == tuple(two)
+
+
+def _values(spark, values, step, kind="string"):
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, v {kind}")
+    return [r["v"] for r in step(table).orderBy("i").collect()]
+
+
+def test_missing_amounts_are_filled_or_dropped(spark):
+    amounts = [1.5, None, -2.0, float("inf"), 0.0]
+    assert _values(spark, amounts, lambda t: prepare.fill_missing_amount(t, "v"), "double") == [1.5, 0.0, -2.0, float("inf"), 0.0]
+    assert _values(spark, amounts, lambda t: prepare.drop_missing_amount(t, "v"), "double") == [1.5, -2.0, float("inf"), 0.0]
+
+
+def test_missing_set_asides_get_their_label_and_codes_lose_a_fraction(spark):
+    set_asides = _values(spark, [None, "", "8(A) SOLE SOURCE"], lambda t: prepare.fill_set_aside(t, "v"))
+    assert set_asides == ["NO SET ASIDE USED.", "", "8(A) SOLE SOURCE"]
+    codes = _values(spark, ["541611.0", "0401", "R499", "10.05", None], lambda t: prepare.code_as_text(t, "v"))
+    assert codes == ["541611", "0401", "R499", "10.05", None]
+
+
+def test_filters_compare_exact_values(spark):
+    assert _values(spark, ["R408", "r408", "R408 ", None, "D302"], lambda t: filters.filter_codes(t, ["R408"], "v")) == ["R408"]
+    names = ["Department of Justice", "Department of Justice ", "DEPARTMENT OF JUSTICE", None]
+    assert _values(spark, names, lambda t: filters.filter_agencies(t, names[:1], "v")) == names[:1]
+    assert _values(spark, names, lambda t: filters.filter_known_agency(t, "v")) == names[:3]
+    assert _values(spark, [2023, 2024, None, 2024], lambda t: filters.filter_fiscal_year(t, 2024, "v"), "int") == [2024, 2024]
+    assert _values(spark, ["YES", "NO", "None", None, "none"], lambda t: filters.filter_sap_reported(t, "v")) == ["YES", "NO", "none"]
+
+
+def test_files_land_whole_and_only_in_known_stores(spark, scratch):
+    files = spark.createDataFrame([("a b.csv", bytearray(b"x,y")), ("sub/c.csv", bytearray(b"1"))], "file_name string, content binary")
+    for folder in (f"{scratch}/one", f"file:{scratch}/two", f"file://{scratch}/three"):
+        write_files(files, folder)
+        found = spark.read.format("binaryFile").load(folder).collect()
+        assert sorted((r["path"].rsplit("/", 1)[1], bytes(r["content"])) for r in found) == [("a b.csv", b"x,y"), ("c.csv", b"1")]
+    with pytest.raises(Exception, match="nowhere"):
+        write_files(files, "nowhere://store/folder")
