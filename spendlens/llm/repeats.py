@@ -253,7 +253,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             break
         parts = materialized(open_.join(crowded, "part", "left_semi").mapInPandas(halves, member), "suffixes")
         alike = parts.groupBy("part", "alike").agg(F.sum("copies").alias("n"), F.min(F.struct("id", "content", "pos")).alias("one"))
-        parts = parts.join(alike, ["part", "alike"])
+        parts = parts.join(materialized(alike, "suffixes"), ["part", "alike"])
         whole = whole.unionByName(parts.where("n > 1").select("id", "content", "pos", "first", "last"))
         one = (F.col("id") == F.col("one.id")) & (F.col("content") == F.col("one.content")) & (F.col("pos") == F.col("one.pos"))
         open_ = materialized(parts.where(one).withColumn("copies", F.col("n")).select(*columns), "suffixes")
