@@ -26,8 +26,8 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def one_row_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """One row of each id: the first by a hash of the whole row, so reruns agree."""
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row of each value of the column ``key``, for rows that are equal where ``key`` is."""
     rank = spare(df, "_rank")
-    order = Window.partitionBy(quoted(id_col)).orderBy(F.xxhash64(*[quoted(c) for c in df.columns]))
+    order = Window.partitionBy(quoted(key)).orderBy(F.lit(0))
     return df.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.columns import one_row_per_id, quoted, spare
+from spendlens.llm.columns import one_row_per_key, quoted, spare
 from spendlens.llm.components import connected_components
 from spendlens.session import materialized
 
@@ -155,6 +155,16 @@ def trie_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return links
 
 
+def _first_of_groups(rows: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``(fp, group, first)``: each fingerprint of ``rows`` with the name of its group, and the least ``first`` of its rows.
+
+    Equal fingerprints are summed up first, so a text copied a million times is one node.
+    """
+    prints = materialized(rows.groupBy("fp").agg(F.min(first).alias("first")), "fingerprints")
+    member = connected_components(trie_links(prints.select("fp"), max_bits), "a", "b").withColumnsRenamed({"node": "fp", "component": "group"})
+    return prints.join(member, "fp", "left").select("fp", F.coalesce("group", "fp").alias("group"), "first")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -163,26 +173,29 @@ def near_duplicate_groups(
     Two documents are linked when their fingerprints differ in ``max_bits`` bits or
     fewer; a group is everything reachable over links. NULL, empty and blank texts
     have fingerprint 0 and are linked like any other. Repeated rows stay, in one group.
-    Equal fingerprints are summed up first, so a text copied a million times is one
-    node. Other columns of ``docs`` are not read.
+    A group without any id has a NULL ``component_id``. Other columns of ``docs`` are not
+    read.
     """
     narrow = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
     rows = materialized(with_fingerprint(narrow, "text", "fp", shingle_words).select("id", "fp"), "fingerprints")
-    prints = materialized(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "fingerprints")
-    member = connected_components(trie_links(prints.select("fp"), max_bits), "a", "b")
-    member = prints.join(member, prints["fp"] == member["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    )
-    member = materialized(member, "fingerprints")
-    smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(member.join(smallest, "component").select("fp", "component_id"), "fp").select("id", "fp", "component_id")
+    member = materialized(_first_of_groups(rows, F.col("id"), max_bits), "fingerprints")
+    smallest = member.groupBy("group").agg(F.min("first").alias("component_id"))
+    return rows.join(member.join(smallest, "group").select("fp", "component_id"), "fp").select("id", "fp", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that of the smallest id."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    key = spare(docs, "_kept_id")
-    kept = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias(key)).distinct()
-    return one_row_per_id(docs.join(kept, quoted(id_col) == F.col(key), "left_semi"), id_col)
+    """``docs`` with one row of each near-duplicate group: that of the smallest id, NULL last.
+
+    Different texts under one id are judged apart, each in its own group. Of rows that
+    share id and group, a hash of the whole row decides, so reruns agree.
+    """
+    id_ = quoted(id_col)
+    key = F.struct(F.xxhash64(id_).alias("id_hash"), F.xxhash64(*map(quoted, docs.columns)).alias("row_hash"))
+    narrow = docs.select(id_.alias("id"), key.alias("key"), quoted(text_col).alias("text"))
+    rows = materialized(with_fingerprint(narrow, "text", "fp", shingle_words).select("id", "key", "fp"), "fingerprints")
+    groups = _first_of_groups(rows, F.struct(F.col("id").isNull(), "id", "key"), max_bits)
+    kept = spare(docs, "_kept")
+    first = groups.groupBy("group").agg(F.min("first")["key"].alias(kept)).select(kept)
+    return one_row_per_key(docs.withColumn(kept, key).join(first, kept, "left_semi"), kept).drop(kept)
