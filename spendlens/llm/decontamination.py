@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.columns import quoted, spare
+from spendlens.llm.columns import quoted
 from spendlens.llm.phrases import PhraseIndex, words_of
 from spendlens.session import materialized
 
@@ -34,9 +35,11 @@ def tiles(item: np.ndarray, text: np.ndarray, starts: list[tuple[int, int]], n:
             runs[t - i] = run = [t, i, n]
             matches.append(run)
     free_item, free_text, found = np.ones(len(item), bool), defaultdict(lambda: True), []
-    while matches:
-        matches.sort(key=lambda m: (-m[2], m[0], m[1]))
-        t, i, length = matches.pop(0)
+    waiting = [(-length, t, i) for t, i, length in matches]
+    heapify(waiting)
+    while waiting:
+        length, t, i = heappop(waiting)
+        length = -length
         free = [free_item[i + k] and free_text[t + k] for k in range(length)]
         if all(free):
             found.append((t, i, length))
@@ -47,7 +50,7 @@ def tiles(item: np.ndarray, text: np.ndarray, starts: list[tuple[int, int]], n:
         for k, is_free in enumerate([*free, False]):
             if not is_free:
                 if k - at >= n:
-                    matches.append([t + at, i + at, k - at])
+                    heappush(waiting, (at - k, t + at, i + at))
                 at = k + 1
     return found
 
@@ -125,8 +128,21 @@ def find_contamination(
     return found if found is not None else docs.sparkSession.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows with one id go or stay together."""
-    held = spare(docs, "_held")
-    ids = find_contamination(docs, benchmark, id_col, text_col, **options).select(F.col("id").alias(held)).distinct()
-    return docs.join(ids, quoted(id_col) == F.col(held), "left_anti")
+def _free_of(index: PhraseIndex, text: Column, coverage: float) -> Column:
+    @F.pandas_udf("boolean")
+    def free(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(_search(index, t or "", coverage), None) is None for t in texts], dtype="bool")
+
+    return free(text)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text", n: int = 5, coverage: float = 0.8
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, see ``find_contamination``.
+
+    Each row is judged by its own text, so no row moves between tasks.
+    """
+    for rows in _blocks(benchmark.select(quoted(item_text_col).cast("string").alias("text"))):
+        docs = docs.where(_free_of(PhraseIndex([r["text"] for r in rows], n), quoted(text_col).cast("string"), coverage))
+    return docs
