@@ -165,23 +165,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A byte goes if a string of ``length`` bytes covers it that also starts anywhere else, in
     the same text or another. Texts are UTF-8 bytes, NULL is empty; all is judged on the texts
-    as they come. ``removed`` lists ``(start, end)`` of the runs. Repeated rows repeat each other.
+    as they come. ``removed`` lists ``(start, end)`` of the runs. Repeated rows repeat each other,
+    rows without an id count like any other.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(quoted(id_col).alias("id"), F.coalesce(quoted(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("content", F.xxhash64("text"))
-    place = f"id {id_type}, content long, pos int"
+    # Rows with one key and content have the same text, and so the same repeats.
+    texts = texts.withColumn("key", F.xxhash64("id")).withColumn("content", F.xxhash64("text"))
+    place = "key long, content long, pos int"
     reach = length - DEPTH
 
     def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for id_, text, content in zip(batch["id"], batch["text"], batch["content"], strict=True):
+            for key, text, content in zip(batch["key"], batch["text"], batch["content"], strict=True):
                 data = _bytes(text)
                 for pos in suffix_starts(data, length).tolist():
                     around, at = _surroundings(data, pos, length)
-                    rows.append((id_, content, pos, data[pos : pos + DEPTH], xxhash.xxh3_64_intdigest(around, at) - (1 << 63)))
-            yield pd.DataFrame(rows, columns=["id", "content", "pos", "suffix", "around"])
+                    rows.append((key, content, pos, data[pos : pos + DEPTH], xxhash.xxh3_64_intdigest(around, at) - (1 << 63)))
+            yield pd.DataFrame(rows, columns=["key", "content", "pos", "suffix", "around"])
 
     suffixes = materialized(texts.mapInPandas(starts, f"{place}, suffix binary, around long"), "suffixes")
     index = SuffixIndex()
@@ -192,27 +194,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = materialized(suffixes.join(repeated, "suffix", "left_semi"), "suffixes")
 
     # Suffixes with the same surroundings repeat all strings around them. The others are compared with all different ones.
-    kinds = shared.groupBy("suffix", "around").agg(F.count("*").alias("copies"), F.min(F.struct("id", "content", "pos")).alias("x"))
+    kinds = shared.groupBy("suffix", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "content", "pos")).alias("x"))
     kinds = materialized(kinds, "suffixes")
     twins = shared.join(kinds.where("copies > 1").select("suffix", "around"), ["suffix", "around"], "left_semi")
-    whole = twins.select("id", "content", "pos", F.lit(0).alias("first"), F.lit(reach).alias("last"))
+    whole = twins.select("key", "content", "pos", F.lit(0).alias("first"), F.lit(reach).alias("last"))
     mixed = materialized(kinds.where("copies = 1").select("suffix").distinct(), "suffixes")
-    wanted = kinds.join(mixed, "suffix", "left_semi").select("x.id", "x.content", F.struct("x.pos", "copies").alias("y"))
-    wanted = wanted.groupBy("id", "content").agg(F.collect_list("y").alias("y"))
+    wanted = kinds.join(mixed, "suffix", "left_semi").select("x.key", "x.content", F.struct("x.pos", "copies").alias("y"))
+    wanted = wanted.groupBy("key", "content").agg(F.collect_list("y").alias("y"))
     member = f"{place}, copies long, first int, last int, part long, alike long, around binary, at int"
-    columns = ["id", "content", "pos", "copies", "first", "last", "part", "alike", "around", "at"]
+    columns = ["key", "content", "pos", "copies", "first", "last", "part", "alike", "around", "at"]
 
-    def keyed(id_, content, pos, copies, first, last, around, at) -> tuple:
+    def keyed(key, content, pos, copies, first, last, around, at) -> tuple:
         a, b = _span(around, at, first, last, length)
         part = xxhash.xxh3_64_intdigest(_common(around, at, first, last, length), first * length + last)
-        return id_, content, pos, copies, first, last, part - (1 << 63), xxhash.xxh3_64_intdigest(around[at - b : at - a + length], a * length + b) - (1 << 63), around, at
+        return key, content, pos, copies, first, last, part - (1 << 63), xxhash.xxh3_64_intdigest(around[at - b : at - a + length], a * length + b) - (1 << 63), around, at
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for batch in batches:
-            for id_, content, text, pos, copies in zip(*(batch[c] for c in ("id", "content", "text", "pos", "copies")), strict=True):
+            for key, content, text, pos, copies in zip(*(batch[c] for c in ("key", "content", "text", "pos", "copies")), strict=True):
                 data = _bytes(text)
-                rows += [keyed(id_, content, p, n, 0, reach, *_surroundings(data, p, length)) for p, n in zip(pos.tolist(), copies.tolist(), strict=True)]
+                rows += [keyed(key, content, p, n, 0, reach, *_surroundings(data, p, length)) for p, n in zip(pos.tolist(), copies.tolist(), strict=True)]
                 if len(rows) >= ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -226,7 +228,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 for a, b in ((r.first, middle), (middle + 1, r.last)):
                     span = _span(r.around, r.at, a, b, length)
                     if span[0] <= span[1]:
-                        rows.append(keyed(r.id, r.content, r.pos, r.copies, a, b, r.around, r.at))
+                        rows.append(keyed(r.key, r.content, r.pos, r.copies, a, b, r.around, r.at))
             yield pd.DataFrame(rows, columns=columns)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,16 +237,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for rows in groups:
                 spans = repeated_strings([r[7:] for r in rows], rows[0][4], rows[0][5], length)
                 found += [(*rows[k][:3], a, b) for k, own in spans.items() for a, b in own]
-            yield pd.DataFrame(found, columns=["id", "content", "pos", "first", "last"])
+            yield pd.DataFrame(found, columns=["key", "content", "pos", "first", "last"])
 
-    with_text = texts.dropDuplicates(["id", "content"]).join(wanted, ["id", "content"])
-    open_ = materialized(with_text.select("id", "content", "text", "y.pos", "y.copies").mapInPandas(members, member), "suffixes")
+    with_text = texts.dropDuplicates(["key", "content"]).join(wanted, ["key", "content"])
+    open_ = materialized(with_text.select("key", "content", "text", "y.pos", "y.copies").mapInPandas(members, member), "suffixes")
     while True:
         crowded = materialized(open_.groupBy("part").count().where(F.col("count") > CROWD).select("part"), "suffixes")
         some = bool(crowded.take(1))
         calm = open_.join(crowded, "part", "left_anti") if some else open_
         whole = whole.unionByName(
-            calm.select("id", "content", "pos", "part", "first", "last", "alike", "around", "at", "copies")
+            calm.select("key", "content", "pos", "part", "first", "last", "alike", "around", "at", "copies")
             .repartition("part")
             .sortWithinPartitions("part")
             .mapInPandas(compared, f"{place}, first int, last int")
@@ -252,14 +254,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not some:
             break
         parts = materialized(open_.join(crowded, "part", "left_semi").mapInPandas(halves, member), "suffixes")
-        alike = parts.groupBy("part", "alike").agg(F.sum("copies").alias("n"), F.min(F.struct("id", "content", "pos")).alias("one"))
+        alike = parts.groupBy("part", "alike").agg(F.sum("copies").alias("n"), F.min(F.struct("key", "content", "pos")).alias("one"))
         parts = parts.join(materialized(alike, "suffixes"), ["part", "alike"])
-        whole = whole.unionByName(parts.where("n > 1").select("id", "content", "pos", "first", "last"))
-        one = (F.col("id") == F.col("one.id")) & (F.col("content") == F.col("one.content")) & (F.col("pos") == F.col("one.pos"))
+        whole = whole.unionByName(parts.where("n > 1").select("key", "content", "pos", "first", "last"))
+        one = (F.col("key") == F.col("one.key")) & (F.col("content") == F.col("one.content")) & (F.col("pos") == F.col("one.pos"))
         open_ = materialized(parts.where(one).withColumn("copies", F.col("n")).select(*columns), "suffixes")
 
-    runs = whole.select("id", "content", (F.col("pos") - F.col("last")).alias("start"), (F.col("pos") - F.col("first") + length).alias("end"))
-    runs = runs.groupBy("id", "content").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    runs = whole.select("key", "content", (F.col("pos") - F.col("last")).alias("start"), (F.col("pos") - F.col("first") + length).alias("end"))
+    runs = runs.groupBy("key", "content").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -278,5 +280,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 rows.append((id_, kept, len(data), [{"start": a, "end": b} for a, b in merged]))
             yield pd.DataFrame(rows, columns=["id", "kept", "n_bytes", "removed"])
 
-    judged = texts.join(runs, ["id", "content"], "left").select("id", "text", "runs.start", "runs.end")
+    judged = texts.join(runs, ["key", "content"], "left").select("id", "text", "runs.start", "runs.end")
     return judged.mapInPandas(cut, f"id {id_type}, kept binary, n_bytes long, removed array<struct<start:int,end:int>>")
