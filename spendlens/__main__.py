@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from spendlens import jobs
 from spendlens.plans.report_sets import run_dashboard, run_notebook
+from spendlens.session import delete_scratch
 
 
 def available_jobs() -> dict:
@@ -48,6 +49,7 @@ def run_files(argv: list[str]) -> None:
     else:
         result = run_notebook(spark, args.naics, args.psc, args.subawards, k=args.top, out_root=args.out)
     result.orderBy("position", "row_number").show(truncate=False)
+    delete_scratch(spark)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -73,6 +75,7 @@ def main(argv: list[str] | None = None) -> None:
             writer.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    delete_scratch(spark)
 
 
 if __name__ == "__main__":

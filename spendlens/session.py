@@ -28,11 +28,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+_made: list[str] = []
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run's written tables."""
     import uuid
 
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _made.append(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}")
+    return _made[-1]
+
+
+def delete_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written so far.
+
+    Call it when all results have been shown or written elsewhere: results that
+    jobs return may still read from these tables.
+    """
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while _made:
+        path = paths(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_concurrently(tasks, max_workers: int = 8) -> list:

@@ -9,6 +9,7 @@ from spendlens.__main__ import main
 from spendlens.plans.report_sets import run_dashboard, run_notebook
 from spendlens.plans.reports import recipient_retention
 from spendlens.schema import AGENCY, AWARD_TYPE, DESCRIPTION, FISCAL_YEAR, RAW_AMOUNT, RECIPIENT_UEI, REPORT_COLUMNS
+from spendlens.session import checkpoint_root, delete_scratch, materialized
 from spendlens.sources.extracts import read_csv_extract
 from spendlens.sources.sinks import CSV_OPTIONS, export_report
 from spendlens.sources.versioned import VersionedTable
@@ -47,6 +48,14 @@ def test_the_command_line_runs_on_files_with_keywords(spark, scratch, capsys):
     assert os.path.isdir(f"{scratch}/out/bundle") and "100.0" in capsys.readouterr().out
 
 
+def test_scratch_tables_can_be_deleted(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    materialized(spark.range(5), "short-lived").count()
+    assert any(name.startswith("short-lived-") for name in os.listdir(root))
+    delete_scratch(spark)
+    assert not any(name.startswith("short-lived-") for name in os.listdir(root))
+
+
 def test_a_long_field_is_read_whole(spark, scratch):
     path = _write(f"{scratch}/a.csv", [SHARED | {DESCRIPTION: "x" * 200_000}])
     assert len(read_csv_extract(spark, path).first()[DESCRIPTION]) == 200_000
