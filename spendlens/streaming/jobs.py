@@ -18,7 +18,8 @@ store hold progress and state, and every sink is idempotent per micro-batch
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +30,10 @@ from spendlens.operators.filters import filter_keywords
 from spendlens.operators.prepare import tag_source
 from spendlens.functions.rows import FINGERPRINT, fingerprint
 from spendlens.schema import AGENCY, AMOUNT, MODIFIED, RAW_AMOUNT, TXN_KEY
+from spendlens.session import materialized
 from spendlens.sources.versioned import VersionedTable
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -70,14 +73,15 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     return w.trigger(availableNow=True) if available_now else w
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk instead of the JVM heap.
-
-    Deduplication state grows with every distinct row ever seen; RocksDB keeps
-    it off-heap and checkpoints it incrementally. Applies to queries started
-    after the call.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, off the JVM heap; the session stays as it was."""
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
 
 
 def start_agency_totals(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -123,14 +127,15 @@ def start_distinct_rows(
 
     Rows are compared on all columns: the state key is ``key`` plus a 96-bit
     fingerprint of the other columns, not the whole row. No watermark is set,
-    so state keeps every row seen; ``use_rocksdb_state`` keeps it off the heap.
+    so state keeps every row seen, in RocksDB and not on the heap.
     """
     ids = [c for c in key if c in rows.columns]
     others = [c for c in rows.columns if c not in ids]
     tagged = rows.select("*", *fingerprint(others))
     distinct = tagged.dropDuplicates([*ids, *FINGERPRINT]).drop(*FINGERPRINT)
     w = _writer(distinct, checkpoint, available_now).outputMode("append").format("parquet").option("path", out)
-    return w.start()
+    with rocksdb_state(rows.sparkSession):
+        return w.start()
 
 
 def start_upsert(rows: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -166,7 +171,7 @@ def start_file_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         decoded = raw_files.null_tokens(raw_files.decode_files(batch.select("path", "content"), columns), columns)
-        staged, quarantine = stage_transactions(decoded, file_ids)
+        staged, quarantine = stage_transactions(materialized(decoded, "decoded"), file_ids)
         staged.write.mode("overwrite").parquet(f"{out}/transactions/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
@@ -209,5 +214,5 @@ __all__ = [
     "start_distinct_rows",
     "start_upsert",
     "start_file_ingest",
-    "use_rocksdb_state",
+    "rocksdb_state",
 ]

@@ -68,15 +68,11 @@ def test_distinct_rows_survive_late_repeats(spark, scratch):
     assert got == [("k1", T1), ("k1", T2), ("k2", T1), ("k3", T1)]
 
 
-def test_distinct_rows_on_rocksdb_state(spark, scratch):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    streaming.use_rocksdb_state(spark)
-    try:
-        folder = os.path.join(scratch, "in")
-        land(spark, folder)
-        out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-        streaming.wait(streaming.start_distinct_rows(rows_stream(spark, folder), out, checkpoint, available_now=True))
-        assert spark.read.parquet(out).count() == 4
-    finally:
-        spark.conf.set(key, before)
+def test_distinct_rows_keep_their_state_in_rocksdb(spark, scratch):
+    before = spark.conf.get(streaming.STATE_PROVIDER)
+    land(spark, os.path.join(scratch, "in"))
+    rows = rows_stream(spark, os.path.join(scratch, "in"))
+    query = streaming.start_distinct_rows(rows, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), available_now=True)
+    streaming.wait(query)
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(streaming.STATE_PROVIDER) == before
