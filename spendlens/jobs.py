@@ -20,12 +20,19 @@ from spendlens.plans.base import dashboard_base, notebook_base
 from spendlens.schema import (
     AGENCY,
     AMOUNT,
+    BUSINESS_SIZE,
     DESCRIPTION,
     FISCAL_YEAR,
+    IDC_TYPE,
+    IDV_TYPE,
     MODIFIED,
     NAICS,
+    ORG_TYPE,
+    PRICING,
     PSC,
+    PURCHASE_CARD,
     RAW_AMOUNT,
+    RECIPIENT_NAME,
     RECIPIENT_UEI,
     SAP,
     SET_ASIDE,
@@ -34,7 +41,7 @@ from spendlens.schema import (
     COUNT,
     TXN_KEY,
 )
-from spendlens.session import scratch_folder
+from spendlens.session import materialized, scratch_folder
 from spendlens.sources import extracts, sinks
 from spendlens.sources.tables import read_extracts, read_table, table_path
 from spendlens.sources.versioned import VersionedTable
@@ -51,9 +58,10 @@ def _dashboard(spark: SparkSession, root: str, keywords: str | None = None) -> D
     return dashboard_base(naics, psc, keywords)
 
 
-def _notebook(spark: SparkSession, root: str) -> DataFrame:
+def _notebook(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The deduplicated transactions with agency, amount and the given columns."""
     naics, psc = read_extracts(spark, root)
-    return notebook_base(naics, psc, narrow=True)
+    return notebook_base(naics, psc, columns)
 
 
 def _tagged(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +158,7 @@ def share_within_agency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_report(spark: SparkSession, root: str) -> DataFrame:
-    rows = reports.agency_all_naics_spending(_notebook(spark, root))
+    rows = reports.agency_all_naics_spending(_notebook(spark, root, NAICS))
     keys = [(AGENCY, "desc"), (TOTAL, "desc"), (COUNT, "desc"), (NAICS, "asc")]
     numbered = order.number_rows(rows, keys, "position")
     return numbered.select("position", AGENCY, NAICS, TOTAL, COUNT).orderBy("position")
@@ -178,15 +186,15 @@ def restrict_to_extract_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def restrict_to_known_primes(spark: SparkSession, root: str) -> DataFrame:
     subs = read_table(spark, root, "subawards")
-    return scope.restrict_to_known_primes(subs, _notebook(spark, root))
+    return scope.restrict_to_known_primes(subs, _notebook(spark, root, RECIPIENT_UEI))
 
 
 def join_agency_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.agency_totals_join(_notebook(spark, root))
+    return reports.agency_totals_join(_notebook(spark, root, BUSINESS_SIZE, FISCAL_YEAR))
 
 
 def attach_pool_total(spark: SparkSession, root: str) -> DataFrame:
-    return reports.set_aside_by_pool(_notebook(spark, root))
+    return reports.set_aside_by_pool(_notebook(spark, root, SET_ASIDE))
 
 
 # ---------------------------------------------------------------- dashboard reports
@@ -234,48 +242,48 @@ def agency_spending_notebook(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agency_all_naics_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.agency_all_naics_spending(_notebook(spark, root))
+    return reports.agency_all_naics_spending(_notebook(spark, root, NAICS))
 
 
 def agency_single_psc_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.agency_single_psc_spending(_notebook(spark, root))
+    return reports.agency_single_psc_spending(_notebook(spark, root, PSC))
 
 
 def business_size_year_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.business_size_year_spending(_notebook(spark, root))
+    return reports.business_size_year_spending(_notebook(spark, root, BUSINESS_SIZE, FISCAL_YEAR))
 
 
 def business_size_year_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.business_size_year_share(_notebook(spark, root))
+    return reports.business_size_year_share(_notebook(spark, root, BUSINESS_SIZE, FISCAL_YEAR))
 
 
 def set_aside_pool_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.set_aside_pool_share(_notebook(spark, root))
+    return reports.set_aside_pool_share(_notebook(spark, root, SET_ASIDE))
 
 
 def top_recipients_notebook(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_recipients(_notebook(spark, root))
+    return reports.top_recipients(_notebook(spark, root, RECIPIENT_UEI, RECIPIENT_NAME, BUSINESS_SIZE, ORG_TYPE))
 
 
 def subcontract_opportunities(spark: SparkSession, root: str) -> DataFrame:
     subs = read_table(spark, root, "subawards")
-    return reports.subcontract_opportunities(subs, _notebook(spark, root))
+    return reports.subcontract_opportunities(subs, _notebook(spark, root, RECIPIENT_UEI))
 
 
 def idv_type_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.idv_type_spending(_notebook(spark, root))
+    return reports.idv_type_spending(_notebook(spark, root, IDV_TYPE))
 
 
 def idc_type_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.idc_type_spending(_notebook(spark, root))
+    return reports.idc_type_spending(_notebook(spark, root, IDC_TYPE))
 
 
 def contract_pricing_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.contract_pricing_spending(_notebook(spark, root))
+    return reports.contract_pricing_spending(_notebook(spark, root, PRICING))
 
 
 def purchase_card_spending(spark: SparkSession, root: str) -> DataFrame:
-    return reports.purchase_card_spending(_notebook(spark, root))
+    return reports.purchase_card_spending(_notebook(spark, root, PURCHASE_CARD))
 
 
 # ---------------------------------------------------------------- further analyses
@@ -391,7 +399,7 @@ def load_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_extract_files(spark: SparkSession, root: str) -> DataFrame:
     folder, files = _landed(spark, root, None)
-    records = extracts.decoded_records(spark, folder, extracts.DOWNLOAD_COLUMNS)
+    records = materialized(extracts.decoded_records(spark, folder, extracts.DOWNLOAD_COLUMNS), "decoded")
     staged, quarantine = extracts.stage_transactions(records, files.select("file_id", "file_name"))
     out = scratch_folder(spark, "staging")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")

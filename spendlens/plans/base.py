@@ -11,14 +11,14 @@ Two profiles read the same downloads differently:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from spendlens.functions.amounts import AMOUNT_CAP, dashboard_amount, parse_amount
 from spendlens.operators.filters import filter_keywords
 from spendlens.operators.prepare import combine_extracts, combine_extracts_distinct
-from spendlens.schema import AGENCY, AMOUNT, DESCRIPTION, MODIFIED, RAW_AMOUNT, REPORT_COLUMNS, TXN_KEY
+from spendlens.schema import AGENCY, AMOUNT, MODIFIED, RAW_AMOUNT, TXN_KEY
 
 # A transaction id and the time its record last changed: within one download,
 # rows equal in both are copies of each other.
@@ -48,17 +48,15 @@ def dashboard_base(
 def notebook_base(
     naics: DataFrame,
     psc: DataFrame | None = None,
-    narrow: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Distinct whole rows of both downloads with a parsed, non-NULL ``amount``.
 
-    Every column takes part in the comparison. With ``narrow`` only the row
-    identity and the columns the reports read are kept; the other columns are
+    Every column takes part in the comparison. With ``columns`` only those, the
+    agency, the amount and the row identity are kept; the other columns are
     compared through a fingerprint, so narrower rows cross the shuffle.
     """
-    keep = None
-    if narrow:
-        keep = list(ROW_KEY) + [c for c in REPORT_COLUMNS if c != DESCRIPTION]
+    keep = None if columns is None else list(dict.fromkeys([*ROW_KEY, AGENCY, RAW_AMOUNT, *columns]))
     df = combine_extracts_distinct(naics, psc, keep)
     _require(df, RAW_AMOUNT, AGENCY)
     df = df.withColumn(AMOUNT, parse_amount(RAW_AMOUNT))

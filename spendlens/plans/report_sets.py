@@ -235,17 +235,16 @@ def notebook_reports(
     year: int = DEFAULT_YEAR,
     psc_code: str = DEFAULT_PSC,
     k: int = 3,
-    narrow: bool = False,
 ) -> dict[str, DataFrame]:
     """The notebook's fourteen reports over the deduplicated base.
 
     The base is read once: one grouping-sets aggregate feeds every report. The
     subcontracting report runs only when ``subs`` is given. ``agencies`` is the
     fixed pool of the set-aside share and the scope of the buying method
-    reports. ``narrow`` keeps only the columns the reports read through the
-    deduplication shuffle (see ``notebook_base``).
+    reports. Only the columns that the reports read go through the deduplication.
     """
-    inputs = grouped_inputs(notebook_base(naics, psc, narrow=narrow), NOTEBOOK_SETS)
+    columns = [c for keys in NOTEBOOK_SETS.values() for c in keys]
+    inputs = grouped_inputs(notebook_base(naics, psc, columns), NOTEBOOK_SETS)
     fixed = list(agencies)
     scope = materialized(top_agencies(inputs.slice("agency"), k, keep_null=False), "scope")
     build = {
@@ -421,7 +420,6 @@ def run_notebook(
     year: int = DEFAULT_YEAR,
     psc_code: str = DEFAULT_PSC,
     k: int = 3,
-    narrow: bool = False,
     out_root: str | None = None,
 ) -> DataFrame:
     """Run the notebook from file paths; write each report as a Parquet table; return the long form."""
@@ -431,7 +429,7 @@ def run_notebook(
     psc = read_download(spark, psc_path) if psc_path else None
     subs = read_subawards(spark, subs_path) if subs_path else None
     positions = {name: i for i, name in enumerate(NOTEBOOK_ORDER, start=1)}
-    report_set = notebook_reports(naics, psc, subs, agencies, year, psc_code, k, narrow)
+    report_set = notebook_reports(naics, psc, subs, agencies, year, psc_code, k)
     numbered = numbered_reports(report_set, positions=positions)
     out = long_form(numbered)
     if out_root is not None and numbered is not None:

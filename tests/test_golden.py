@@ -12,7 +12,7 @@ import pytest
 from spendlens.operators.filters import filter_keywords
 from spendlens.plans import reports
 from spendlens.plans.base import dashboard_base, notebook_base
-from spendlens.schema import REPORT_COLUMNS
+from spendlens.schema import BUSINESS_SIZE, FISCAL_YEAR, REPORT_COLUMNS
 
 COLS = ["row", "awarding_agency_name", "total_dollars_obligated", "naics_code", "product_or_service_code",
         "transaction_description", "action_date_fiscal_year", "contracting_officers_determination_of_business_size",
@@ -93,9 +93,9 @@ def test_notebook_ranking_drops_copy_bad_amount_and_null_agency(downloads):
     assert rows(reports.agency_spending(base, keep_null=False), 3) == [("A", 400.0, 2), ("O'C", 200.0, 1), ("B", 0.0, 2)]
 
 
-@pytest.mark.parametrize("narrow", [False, True])
-def test_notebook_year_share_uses_all_years_and_guards_zero(downloads, narrow):
-    base = notebook_base(*downloads, narrow=narrow)
+@pytest.mark.parametrize("columns", [None, [BUSINESS_SIZE, FISCAL_YEAR]])
+def test_notebook_year_share_uses_all_years_and_guards_zero(downloads, columns):
+    base = notebook_base(*downloads, columns=columns)
     out = reports.business_size_year_share(base, 2024)
     assert rows(out, 5) == [
         ("A", "SMALL", 100.0, 400.0, 25.0),

@@ -6,6 +6,9 @@ import pytest
 
 from conftest import data_dir
 from spendlens import jobs
+from spendlens.plans.base import notebook_base
+from spendlens.schema import AGENCY, AMOUNT, AWARD_TYPE, DESCRIPTION, RECIPIENT_UEI
+from spendlens.sources.tables import read_extracts
 
 REPORTS = ["agency_spending", "business_size_share", "set_aside_share", "top_recipients", "sap_utilization",
            "award_type_spending", "agency_all_naics_spending", "subcontract_opportunities", "top_recipients_per_agency",
@@ -49,6 +52,12 @@ def test_scoped_report_reads_its_aggregate_not_the_base(spark):
     assert "_all_total" in plan
 
 
+def test_deduplication_shuffles_only_what_the_report_reads(spark):
+    report = notebook_base(*read_extracts(spark, tables()), []).groupBy(AGENCY).sum(AMOUNT)
+    exchanges = [line for line in executed_plan(report).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all(c not in line for line in exchanges for c in (RECIPIENT_UEI, AWARD_TYPE, DESCRIPTION))
+
+
 def test_top_scope_is_broadcast(spark):
     plan = executed_plan(jobs.restrict_to_top_agencies(spark, tables()))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
@@ -57,7 +66,6 @@ def test_top_scope_is_broadcast(spark):
 def test_repartitioning_changes_no_result(spark):
     from spendlens.plans import reports
     from spendlens.plans.base import dashboard_base
-    from spendlens.sources.tables import read_extracts
 
     naics, psc = read_extracts(spark, tables())
     a = sorted(tuple(r) for r in reports.set_aside_share(dashboard_base(naics, psc)).collect())
