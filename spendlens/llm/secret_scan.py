@@ -106,21 +106,26 @@ def _inner(text: str) -> Iterator[tuple[str, list[int], list[int]]]:
 def find_all(text: str) -> list[tuple[int, int, str]]:
     """Spans in ``text`` of all secrets in it and in every layer that decoding it uncovers.
 
-    Layers wait on a worklist. Each is scanned, then decoded further, until none is
-    new; a layer seen before is not opened again, so texts that decode to themselves end.
+    Each different layer is decoded and scanned once, so texts that decode to themselves
+    end. What it holds is then reported at every place where the layer stands.
     """
-    found, seen, todo = set(scan(text)), {text}, [(text, None, None)]
+    outer: dict[str, list[tuple[str, list[int], list[int]]]] = {text: []}
+    todo = [text]
     while todo:
-        layer, starts, ends = todo.pop()
+        layer = todo.pop()
         for plain, first, last in _inner(layer):
-            if plain in seen:
-                continue
-            seen.add(plain)
-            if starts is not None:
-                first, last = [starts[i] for i in first], [ends[i - 1] for i in last]
-            found |= {(first[a], last[b - 1], kind) for a, b, kind in scan(plain)}
-            todo.append((plain, first, last))
-    return sorted(found, key=lambda s: (s[0], ORDER[s[2]], s[1]))
+            if plain not in outer:
+                outer[plain] = []
+                todo.append(plain)
+            outer[plain].append((layer, first, last))
+    found: dict[str, set[tuple[int, int, str]]] = {layer: set() for layer in outer}
+    spans = [(layer, span) for layer in outer for span in scan(layer)]
+    while spans:
+        layer, span = spans.pop()
+        if span not in found[layer]:
+            found[layer].add(span)
+            spans += [(above, (first[span[0]], last[span[1] - 1], span[2])) for above, first, last in outer[layer]]
+    return sorted(found[text], key=lambda s: (s[0], ORDER[s[2]], s[1]))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
