@@ -1,13 +1,19 @@
-"""Row comparison helpers shared by the tests."""
+"""Test data and row comparison shared by the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 
+def data_dir() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and the odd-rows copy."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def normalise(value):
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -1,15 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and the odd-rows copy."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

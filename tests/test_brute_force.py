@@ -7,7 +7,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from spendlens import jobs
 from spendlens.functions.text import split_keywords
 

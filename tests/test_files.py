@@ -175,7 +175,7 @@ def test_csv_reader_matches_an_independent_parser_on_the_downloads(spark, scratc
     """Every CSV download, decoded by pandas' own parser, gives the same rows."""
     import pandas as pd
 
-    from conftest import data_dir
+    from compare import data_dir
 
     files = pd.read_parquet(os.path.join(data_dir(), "sf0.01", "extract_files.parquet"))
     files = files[files["file_format"] == "csv"]
@@ -200,7 +200,7 @@ def test_xlsx_reader_reads_every_row_of_the_real_workbooks(spark, scratch):
 
     import pandas as pd
 
-    from conftest import data_dir
+    from compare import data_dir
 
     files = pd.read_parquet(os.path.join(data_dir(), "sf0.01", "extract_files.parquet"))
     files = files[files["file_format"] == "xlsx"]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from spendlens import jobs
 from spendlens.plans.base import notebook_base
 from spendlens.schema import AGENCY, AMOUNT, AWARD_TYPE, DESCRIPTION, RECIPIENT_UEI

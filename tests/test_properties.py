@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from spendlens import jobs
 from spendlens.plans.report_sets import LAYOUTS
 

@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from compare import assert_same_rows, duckdb_rows
-from conftest import data_dir
+from compare import assert_same_rows, data_dir, duckdb_rows
 from spendlens import jobs
 from spendlens.plans.reference_sql import reference_sql
 
