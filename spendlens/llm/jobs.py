@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import chat, decontamination, licenses, mixing, pages, quality, repeats, secret_scan, sharding, simhash
+from spendlens.llm import chat, decontamination, licenses, mixing, pages, quality, repeats, secret_scan, sharding, simhash, token_files
+from spendlens.session import scratch_folder
 
 #: Bytes of text in one shard, a common size for streamed training data.
 SHARD_BYTES = 64 << 20
@@ -93,3 +96,15 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the license notices in the documents, with their places."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids to binary files; sum up what reading them back gives.
+
+    ``tokenizer`` is a tokenizer file, by default the byte-level one of the folder that ``TOKENIZER_DIR`` names.
+    """
+    out = scratch_folder(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), out, tokenizer)
+    read = token_files.read_token_files(spark, out)
+    return read.select(F.col("id").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
