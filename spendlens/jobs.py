@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import amounts
 from spendlens.functions.text import code_as_text as code_text
 from spendlens.operators import aggregate, filters, order, prepare, quality, scope, versions
-from spendlens.plans import report_sets, reports, research
+from spendlens.plans import contractors, report_sets, reports, research
 from spendlens.plans.base import dashboard_base, notebook_base
 from spendlens.schema import (
     AGENCY,
@@ -546,3 +546,33 @@ def keyword_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Further search words: those typical of the descriptions that the sample keywords match."""
     naics, psc = read_extracts(spark, root)
     return research.keyword_suggestions(prepare.combine_extracts(naics, psc), SAMPLE_KEYWORDS)
+
+
+def award_amount_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How far modifications moved each award's total from its base action, to spot contracts that grow."""
+    return research.award_amount_changes(prepare.combine_extracts(*read_extracts(spark, root)))
+
+
+def subaward_prime_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each subaward's prime award was worth on the subaward's date, and the subcontractor's share of it."""
+    return research.subaward_prime_value(read_table(spark, root, "subawards"), prepare.combine_extracts(*read_extracts(spark, root)))
+
+
+def agency_trailing_year_spending(spark: SparkSession, root: str) -> DataFrame:
+    """Each agency's spending over the last 12 months, month by month."""
+    return research.agency_trailing_year_spending(_dashboard(spark, root))
+
+
+def recipient_id_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The likely contractor of every transaction that names no contractor id."""
+    return contractors.recipient_id_suggestions(prepare.combine_extracts(*read_extracts(spark, root)))
+
+
+def code_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Which industry and product codes contractors sell together to an agency."""
+    return contractors.code_combinations(prepare.combine_extracts(*read_extracts(spark, root)))
+
+
+def contractor_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Key players among primes and subcontractors."""
+    return contractors.contractor_network_rank(read_table(spark, root, "subawards"))

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import dashboard_amount
+from spendlens.functions.measures import percent_of
 from spendlens.functions.text import any_keyword_pattern, code_as_text, matches, split_keywords
 from spendlens.operators.order import order_report
 from spendlens.operators.versions import latest_versions
-from spendlens.schema import AGENCY, AMOUNT, COUNT, DESCRIPTION, MODIFIED, NAICS, PSC, RAW_AMOUNT, RECIPIENT_UEI, TOTAL, TXN_KEY
+from spendlens.schema import AGENCY, AMOUNT, COUNT, DESCRIPTION, MODIFIED, NAICS, PSC, RAW_AMOUNT, RECIPIENT_UEI, SUB_AMOUNT, SUB_UEI, TOTAL, TXN_KEY
 from spendlens.session import materialized
 
-AWARD_KEY, ACTION_DATE = "contract_award_unique_key", "action_date"
+AWARD_KEY, ACTION_DATE, MODIFICATION = "contract_award_unique_key", "action_date", "modification_number"
+PRIME_AWARD = "prime_award_unique_key"
 #: A run of letters, combining marks and digits of any script.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
+def current_transactions(rows: DataFrame, *columns: str) -> DataFrame:
+    """The latest version of each transaction, once, with its cleaned ``amount`` and ``columns``."""
+    columns = tuple(dict.fromkeys([*columns, RAW_AMOUNT]))
+    current = latest_versions(rows.select(TXN_KEY, MODIFIED, *columns), ties=columns)
+    return current.withColumn(AMOUNT, dashboard_amount(RAW_AMOUNT))
+
+
 def award_history(rows: DataFrame) -> DataFrame:
     """One row per award: its parties and codes by its last transaction, its dates, count and total.
 
@@ -25,8 +34,7 @@ def award_history(rows: DataFrame) -> DataFrame:
     """
     parties = (AGENCY, RECIPIENT_UEI, NAICS, PSC)
     columns = (AWARD_KEY, ACTION_DATE, RAW_AMOUNT, *parties)
-    current = latest_versions(rows.select(TXN_KEY, MODIFIED, *columns), ties=columns)
-    current = current.withColumn(NAICS, code_as_text(NAICS)).withColumn(AMOUNT, dashboard_amount(RAW_AMOUNT))
+    current = current_transactions(rows, *columns).withColumn(NAICS, code_as_text(NAICS))
     g = current.groupBy(AWARD_KEY).agg(
         F.max_by(F.struct(*parties), F.struct(ACTION_DATE, MODIFIED, TXN_KEY)).alias("_last"),
         F.min(ACTION_DATE).alias("first_action_date"),
@@ -37,6 +45,75 @@ def award_history(rows: DataFrame) -> DataFrame:
     return g.select(AWARD_KEY, "_last.*", "first_action_date", "last_action_date", COUNT, TOTAL)
 
 
+def award_amount_changes(rows: DataFrame) -> DataFrame:
+    """How far the modifications of each award moved its total from the base action (modification 0)."""
+    current = current_transactions(rows, AWARD_KEY, MODIFICATION)
+    modified = F.coalesce(F.col(MODIFICATION) != "0", F.lit(True))
+    g = current.groupBy(AWARD_KEY).agg(
+        F.sum(F.when(~modified, F.col(AMOUNT))).alias("base_obligation"),
+        F.count_if(modified).alias("modifications"),
+        F.coalesce(F.sum(F.when(modified, F.col(AMOUNT))), F.lit(0.0)).alias("obligation_change"),
+        F.sum(AMOUNT).alias(TOTAL),
+    )
+    change = F.when(F.col("base_obligation") > 0, percent_of("obligation_change", "base_obligation"))
+    return order_report(g.withColumn("change_percentage", change), [("obligation_change", "desc"), (AWARD_KEY, "asc")])
+
+
+def subaward_prime_value(subs: DataFrame, rows: DataFrame) -> DataFrame:
+    """What each subaward's prime award had been worth by the subaward's date, and the subaward's share of it.
+
+    This is an as-of join: the days with transactions and the days asked for are put in one order per
+    award, and a running sum gives the value on each. Both are summed up by day first, so an
+    award never has more rows there than days, however many transactions or subawards it has.
+    """
+    day, asked = "subaward_action_date", subs.select(F.col(PRIME_AWARD).alias("_award"), F.col("subaward_action_date").alias("_day"))
+    spent = current_transactions(rows, AWARD_KEY, ACTION_DATE).groupBy(F.col(AWARD_KEY).alias("_award"), F.col(ACTION_DATE).alias("_day"))
+    spent = spent.agg(F.sum(AMOUNT).alias("_amount"), F.max(ACTION_DATE).alias("_spent_on"))
+    days = spent.unionByName(asked.distinct(), allowMissingColumns=True).groupBy("_award", "_day")
+    days = days.agg(F.sum("_amount").alias("_amount"), F.max("_spent_on").alias("_spent_on"), F.count_if(F.col("_spent_on").isNull()).alias("_asked"))
+    award = Window.partitionBy("_award")
+    so_far = award.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.max("_spent_on").over(award).isNotNull()
+    worth = days.select(
+        F.col("_award").alias(PRIME_AWARD),
+        F.col("_day").alias(day),
+        "_asked",
+        F.when(known, F.coalesce(F.sum("_amount").over(so_far), F.lit(0.0))).alias("prime_obligation"),
+        F.max("_spent_on").over(so_far).alias("last_prime_action_date"),
+    )
+    amount = F.when(~F.isnan(SUB_AMOUNT) & (F.abs(SUB_AMOUNT) != float("inf")), F.col(SUB_AMOUNT))
+    share = F.when(F.col("prime_obligation") > 0, percent_of(amount, "prime_obligation"))
+    columns = ["subaward_report_id", "subaward_number", PRIME_AWARD, SUB_UEI, day, SUB_AMOUNT]
+    found = subs.select(*columns).join(worth.where("_asked > 0").drop("_asked"), [PRIME_AWARD, day], "left")
+    return found.select(*columns, "prime_obligation", "last_prime_action_date", share.alias("subaward_percentage"))
+
+
+def agency_trailing_year_spending(base: DataFrame) -> DataFrame:
+    """Each agency's spending by month, and over the 12 months up to it, months without a transaction included.
+
+    Only sums by agency and month are sorted, so a large agency costs no more than a small one.
+    """
+    index = (F.year(ACTION_DATE) * 12 + F.month(ACTION_DATE) - 1).alias("_month")
+    sums = materialized(base.groupBy(AGENCY, index).agg(F.sum(AMOUNT).alias("_sum"), F.count(F.lit(1)).alias("_n")), "months")
+    latest = sums.where("_month is not null").agg(F.max("_month")).scalar()
+    months = Window.partitionBy(AGENCY).orderBy("_month")
+    until = F.coalesce(F.lead("_month").over(months) - 1, latest)
+    filled = sums.where("_month is not null").withColumn("_until", until).select("*", F.explode(F.sequence("_month", "_until")).alias("_at"))
+    here = F.col("_at") == F.col("_month")
+    filled = filled.select(AGENCY, F.col("_at").alias("_month"), *[F.when(here, F.col(c)).otherwise(0).alias(c) for c in ("_sum", "_n")])
+    year = months.rangeBetween(-11, Window.currentRow)
+    found = filled.select(
+        AGENCY,
+        F.make_date(F.floor(F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1)).alias("month"),
+        F.col("_sum").alias("month_obligation"),
+        F.sum("_sum").over(year).alias("trailing_obligation"),
+        F.sum("_n").over(year).alias("trailing_transactions"),
+        "_month",
+    )
+    before = F.lag("trailing_obligation", 12).over(months).alias("previous_obligation")
+    return order_report(found.select("*", before).drop("_month"), [(AGENCY, "asc"), ("month", "asc")])
+
+
 def competitor_comparison(base: DataFrame, company: str | None = None) -> DataFrame:
     """Who else sells in the markets of ``company``, and what both won there.
 

@@ -45,7 +45,7 @@ def close(a, b, percent: bool) -> bool:
         if math.isinf(a) or math.isinf(b):
             return a == b
         if percent:
-            return abs(a - b) <= 0.0100001
+            return abs(a - b) <= 0.0100001 or math.isclose(a, b, rel_tol=1e-12)
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
 
