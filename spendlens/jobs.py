@@ -45,6 +45,7 @@ from spendlens.session import materialized, scratch_folder
 from spendlens.sources import extracts, sinks
 from spendlens.sources.tables import read_extracts, read_table, table_path
 from spendlens.sources.versioned import VersionedTable
+from spendlens.streaming import alerts
 from spendlens.streaming import jobs as streaming
 
 # Sample search used by the keyword jobs: comma-separated regular expressions.
@@ -493,6 +494,13 @@ def streaming_upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
     return table.current()
 
 
+def streaming_top_agency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Each day after which other agencies were the three highest-spending ones, as transactions stream in."""
+    run = scratch_folder(spark, "stream-top-agencies")
+    streaming.wait(alerts.start_top_agency_alerts(_download_streams(spark, root), f"{run}/out", f"{run}/checkpoint", 3, True))
+    return alerts.top_agency_alerts(spark, f"{run}/out")
+
+
 # ---------------------------------------------------------------- market structure
 
 

@@ -196,11 +196,19 @@ def dashboard_reports(
     input column is absent is left out; if the filter leaves no rows, the set
     is empty.
     """
-    base = dashboard_base(naics, psc, keywords)
+    return dashboard_reports_of(dashboard_inputs(dashboard_base(naics, psc, keywords)), naics, psc, k)
+
+
+def dashboard_inputs(base: DataFrame) -> GroupedInputs:
+    """The sums that the dashboard's reports read, from one pass over its base."""
     for c in (RECIPIENT_NAME, ORG_TYPE):
         if c not in base.columns:
             base = base.withColumn(c, F.lit(None).cast("string"))
-    inputs = grouped_inputs(base, DASHBOARD_SETS)
+    return grouped_inputs(base, DASHBOARD_SETS)
+
+
+def dashboard_reports_of(inputs: GroupedInputs, naics: DataFrame, psc: DataFrame | None, k: int = 3) -> dict[str, DataFrame]:
+    """The dashboard's reports from its sums; of the downloads only their codes are read."""
     agencies = inputs.slice("agency")
     if agencies.isEmpty():
         return {}

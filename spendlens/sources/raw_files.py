@@ -243,16 +243,17 @@ def file_profiles(files: DataFrame, kind: str | None = None) -> DataFrame:
     return files.mapInArrow(profile, ddl)
 
 
-def _headers(files: DataFrame, kind: str | None) -> DataFrame:
+def file_headers(files: DataFrame, kind: str | None = None) -> DataFrame:
+    """``(source_file, header)`` of every file; only its first row is decoded."""
+
     def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(FILE_COL, pa.string()), ("header", pa.list_(pa.string()))])
         for batch in batches:
-            heads = [
-                file_records(path, content, kind)[0]
-                for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist())
-            ]
-            yield pa.RecordBatch.from_pydict({"header": heads}, schema=pa.schema([("header", pa.list_(pa.string()))]))
+            files = list(zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()))
+            heads = [file_records(path, content, kind)[0] for path, content in files]
+            yield pa.RecordBatch.from_pydict({FILE_COL: [file_name(path) for path, _ in files], "header": heads}, schema=schema)
 
-    return files.mapInArrow(first_rows, "header array<string>")
+    return files.mapInArrow(first_rows, f"{FILE_COL} string, header array<string>")
 
 
 def header_union(files: DataFrame, kind: str | None = None, first: Sequence[str] = ()) -> list[str]:
@@ -263,7 +264,7 @@ def header_union(files: DataFrame, kind: str | None = None, first: Sequence[str]
     (a short list) come back to the driver.
     """
     rows = (
-        _headers(files, kind)
+        file_headers(files, kind)
         .select(F.posexplode("header").alias("pos", "name"))
         .where(F.col("name") != "")
         .groupBy("name")
