@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +21,13 @@ from spendlens.session import materialized
 HEADER = "<q?QQ"
 #: Ids in one file, at most 4 bytes each; a reader holds a whole file.
 FILE_IDS = 8 << 20
+#: Rows of a table that every task may hold.
+SMALL_TABLE = 1 << 20
 #: Words whose ids a task remembers before it starts afresh.
 KNOWN_WORDS = 1 << 20
+#: Characters below this one are split into letters and others; words with later ones are encoded whole.
+LATIN = 0x250
+RUNS = re.compile("[{0}]+|[^{0}]+".format("".join(c for c in map(chr, range(LATIN)) if c.isalpha())))
 #: For each control byte, how many data bytes each of its four ids takes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 _PLACES = np.arange(4)
@@ -44,12 +51,14 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 class Encoder(dict):
     """Encodes texts with a tokenizer of the ``tokenizers`` library; its special tokens are plain text here.
 
-    A byte-level tokenizer starts a token at every single space between two words. There
-    each word is encoded once and remembered, which gives the same ids in less time.
+    A byte-level tokenizer starts a token at every single space between two words, and wherever
+    letters begin or end (but for an apostrophe's sake). There each word and each run of letters
+    is encoded once and remembered, which gives the same ids in less time.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.whole = Tokenizer.from_str(tokenizer)
         self.whole.encode_special_tokens = True
@@ -57,23 +66,37 @@ class Encoder(dict):
         parts = json.loads(tokenizer)
         split = parts["pre_tokenizer"] or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex") and not split["add_prefix_space"] and not parts["normalizer"]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {i: as_bytes(chr(i))[0][0] for i in [32, *range(LATIN)] if i == 32 or chr(i).isalpha()}
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def run(self, text: str) -> bytes:
+        """The ids of letters, after a space or not, or of other characters."""
+        key = f" {text}"  # words hold no space
+        if key not in self:
+            if text[-1].isalpha():
+                self[key] = array("I", [t.id for t in self.model.tokenize(text.translate(self.letters))]).tobytes()
+            else:
+                self[key] = self.ids(text)
+        return self[key]
 
     def __missing__(self, word: str) -> bytes:
+        """The ids of ``word`` after a space."""
         if not word or word[0].isspace() or word[-1].isspace():
             raise LookupError("not a word between single spaces")
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        if word.isascii() and word.isalpha():  # one token candidate; the model writes its space as Ġ
-            self[word] = np.array([t.id for t in self.model.tokenize("Ġ" + word)], "<u4").tobytes()
+        if "'" in word or ord(max(word)) >= LATIN:
+            self[word] = self.ids(f" {word}")
         else:
-            self[word] = self.ids(" " + word)
+            first, *more = RUNS.findall(word)
+            self[word] = self.run(f" {first}") + b"".join(map(self.run, more))
         return self[word]
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers."""
+        """The ids of ``text`` as 32-bit integers."""
         first, *words = text.split(" ")
         if self.by_word and words and not first[-1:].isspace():
             try:
@@ -186,7 +209,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     name = F.element_at(F.split("path", "/"), -1)
     before = Window.orderBy(F.length(name), name).rowsBetween(Window.unboundedPreceding, -1)
     starts = files.mapInArrow(counted, "path string, n long").select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    found = files.mapInArrow(decoded, "path string, id long, start long, ids binary").join(starts, "path")
+    starts = materialized(starts, "token-file-starts")
+    small = starts.count() < SMALL_TABLE
+    found = files.mapInArrow(decoded, "path string, id long, start long, ids binary").join(F.broadcast(starts) if small else starts, "path")
     return found.select("id", (F.col("before") + F.col("start")).alias("start"), "ids")
 
 
