@@ -9,13 +9,15 @@ R401, the three fixed departments, and the sample keyword list below.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions import amounts
 from spendlens.functions.text import code_as_text as code_text
 from spendlens.operators import aggregate, filters, order, prepare, quality, scope, versions
-from spendlens.plans import contractors, report_sets, reports, research
+from spendlens.plans import contractors, report_sets, reports, research, searches
 from spendlens.plans.base import dashboard_base, notebook_base
 from spendlens.schema import (
     AGENCY,
@@ -359,9 +361,10 @@ def notebook_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_report(spark: SparkSession, root: str) -> DataFrame:
-    report = reports.agency_spending(_dashboard(spark, root))
-    name = report_sets.DASHBOARD_NAMES["agency_spending"]
-    path, rows = sinks.export_report(report, scratch_folder(spark, "export"), name, report_sets.DASHBOARD_LABELS["agency_spending"])
+    report, name = "agency_spending", report_sets.DASHBOARD_NAMES["agency_spending"]
+    numbered = report_sets.numbered_reports({report: reports.agency_spending(_dashboard(spark, root))})
+    labels, rows = report_sets.DASHBOARD_LABELS[report], numbered.sizes()[report]
+    path, rows = sinks.export_report(numbered.report(report), scratch_folder(spark, "export"), name, labels, rows=rows)
     return spark.createDataFrame([(name, path, rows)], "name string, path string, row_count bigint")
 
 
@@ -584,3 +587,12 @@ def code_combinations(spark: SparkSession, root: str) -> DataFrame:
 def contractor_network_rank(spark: SparkSession, root: str) -> DataFrame:
     """Key players among primes and subcontractors."""
     return contractors.contractor_network_rank(read_table(spark, root, "subawards"))
+
+
+def saved_search_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The agencies that spend most on what each saved search looks for; keywords that can't be used give a warning."""
+    saved = read_table(spark, root, "saved_searches")
+    unusable = searches.search_keywords(saved).where("keyword is not null and not valid").select("keyword").distinct()
+    for row in unusable.limit(20).collect():
+        warnings.warn(f"no valid regular expression, finds nothing: {row['keyword']}", stacklevel=2)
+    return searches.saved_search_digest(_dashboard(spark, root), saved)
