@@ -43,10 +43,9 @@ from spendlens.schema import (
     COUNT,
     TXN_KEY,
 )
-from spendlens.session import materialized, scratch_folder
-from spendlens.sources import extracts, sinks
+from spendlens.session import scratch_folder
+from spendlens.sources import batches, extracts, sinks
 from spendlens.sources.tables import read_extracts, read_table, table_path
-from spendlens.sources.versioned import VersionedTable
 from spendlens.streaming import alerts
 from spendlens.streaming import jobs as streaming
 
@@ -403,7 +402,7 @@ def load_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_extract_files(spark: SparkSession, root: str) -> DataFrame:
     folder, files = _landed(spark, root, None)
-    records = materialized(extracts.decoded_records(spark, folder, extracts.DOWNLOAD_COLUMNS), "decoded")
+    records = extracts.decoded_records(spark, folder, extracts.DOWNLOAD_COLUMNS)
     staged, quarantine = extracts.stage_transactions(records, files.select("file_id", "file_name"))
     out = scratch_folder(spark, "staging")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -425,10 +424,10 @@ def validate_extract_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
     naics, psc = read_extracts(spark, root)
-    table = VersionedTable(spark, scratch_folder(spark, "transactions"))
-    # Both downloads in one batch: one rewrite of the table instead of two.
-    table.merge(naics.unionByName(psc))
-    return table.current()
+    table = scratch_folder(spark, "transactions")
+    for batch, download in enumerate((naics, psc)):
+        batches.write_batch(download, table, batch)
+    return batches.current_rows(spark, table)
 
 
 def transaction_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -465,7 +464,7 @@ def streaming_agency_spending(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_folder(spark, "stream-agency-totals")
     query = streaming.start_agency_totals(_download_streams(spark, root), f"{run}/out", f"{run}/checkpoint", True)
     streaming.wait(query)
-    return streaming.latest_snapshot(spark, f"{run}/out").orderBy(*scope.rank_order())
+    return batches.last_batch(spark, f"{run}/out").orderBy(*scope.rank_order())
 
 
 def streaming_keyword_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -491,10 +490,9 @@ def streaming_upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_folder(spark, "stream-upsert")
     naics = streaming.download_stream(spark, root, "naics_extract.parquet")
     psc = streaming.download_stream(spark, root, "psc_extract.parquet")
-    table = VersionedTable(spark, f"{run}/table")
-    query = streaming.start_upsert(naics.unionByName(psc.select(*naics.columns)), table, f"{run}/checkpoint", True)
+    query = streaming.start_upsert(naics.unionByName(psc.select(*naics.columns)), f"{run}/table", f"{run}/checkpoint", True)
     streaming.wait(query)
-    return table.current()
+    return batches.current_rows(spark, f"{run}/table")
 
 
 def streaming_top_agency_alerts(spark: SparkSession, root: str) -> DataFrame:

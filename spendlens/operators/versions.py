@@ -26,19 +26,6 @@ def latest_versions(df: DataFrame, key: str = TXN_KEY, modified: str = MODIFIED,
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") <= 1).drop("_version")
 
 
-def merge_latest(target: DataFrame | None, updates: DataFrame, key: str = TXN_KEY, modified: str = MODIFIED) -> DataFrame:
-    """The target after merging updates: per key, a row replaces the kept one only if newer.
-
-    Merging the same rows again, or rows older than the kept ones, changes
-    nothing. Of rows with equal times the target's stays.
-    """
-    if target is None:
-        return latest_versions(updates, key, modified)
-    new = updates.select(*target.columns).withColumn("_new", F.lit(1))
-    stacked = target.withColumn("_new", F.lit(0)).unionByName(new)
-    return latest_versions(stacked, key, modified, ["_new"]).drop("_new")
-
-
 def transaction_corrections(
     df: DataFrame,
     key: str = TXN_KEY,

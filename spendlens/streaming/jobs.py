@@ -11,7 +11,7 @@ store hold progress and state, and every sink is idempotent per micro-batch
 * ``start_keyword_alerts``: matching rows appended as they arrive.
 * ``start_distinct_rows``: each distinct row version emitted once (streaming
   deduplication without a watermark: no row is ever too late).
-* ``start_upsert``: every batch merged into a versioned transaction table.
+* ``start_upsert``: every batch added to a table that keeps each transaction's latest version.
 * ``start_file_ingest``: landed CSV / XLSX files decoded into the staging
   table, malformed records into a quarantine.
 """
@@ -30,8 +30,7 @@ from spendlens.operators.filters import filter_keywords
 from spendlens.operators.prepare import tag_source
 from spendlens.functions.rows import FINGERPRINT, fingerprint
 from spendlens.schema import AGENCY, AMOUNT, MODIFIED, RAW_AMOUNT, TXN_KEY
-from spendlens.session import materialized
-from spendlens.sources.versioned import VersionedTable
+from spendlens.sources.batches import write_batch
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -88,17 +87,12 @@ def start_agency_totals(rows: DataFrame, out: str, checkpoint: str, available_no
     """Running obligation total and transaction count per agency (NULL a group).
 
     Rows are cleaned as in the dashboard profile. After every batch the whole
-    result (one row per agency seen) is written as the next version of ``out``;
-    a replayed batch changes nothing.
+    result (one row per agency seen) is written to ``out`` under the batch's
+    number, which a replay overwrites; ``last_batch`` reads the latest.
     """
     cleaned = rows.withColumn(AMOUNT, dashboard_amount(RAW_AMOUNT))
     totals = cleaned.groupBy(AGENCY).agg(total(), row_count())
-    table = VersionedTable(rows.sparkSession, out)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(checkpoint, batch_id):
-            table.write(batch, checkpoint, batch_id)
-
+    write = lambda batch, batch_id: write_batch(batch, out, batch_id)
     return _writer(totals, checkpoint, available_now).outputMode("complete").foreachBatch(write).start()
 
 
@@ -138,18 +132,13 @@ def start_distinct_rows(
         return w.start()
 
 
-def start_upsert(rows: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Merge every batch into the versioned table: a row wins only if it is newer.
+def start_upsert(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Add every batch to the table ``out``, where ``current_rows`` finds each transaction's latest version.
 
-    Each batch writes the next version. The checkpoint folder names the stream in
-    the table's log, so a replayed batch is merged once.
+    A batch costs as much as its own rows, and a replay overwrites it. One stream writes to one table.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(checkpoint, batch_id):
-            table.merge(batch, checkpoint, batch_id)
-
-    return _writer(rows, checkpoint, available_now).foreachBatch(merge).start()
+    write = lambda batch, batch_id: write_batch(batch, out, batch_id)
+    return _writer(rows, checkpoint, available_now).foreachBatch(write).start()
 
 
 def start_file_ingest(
@@ -166,12 +155,11 @@ def start_file_ingest(
     ``out/quarantine``, each batch under its own ``batch=<id>`` folder that a
     replay overwrites, so no file contributes twice.
     """
-    from spendlens.sources import raw_files
-    from spendlens.sources.extracts import stage_transactions
+    from spendlens.sources.extracts import decoded_records, stage_transactions
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        decoded = raw_files.null_tokens(raw_files.decode_files(batch.select("path", "content"), columns), columns)
-        staged, quarantine = stage_transactions(materialized(decoded, "decoded"), file_ids)
+        landed = [r["path"] for r in batch.select("path").collect()]
+        staged, quarantine = stage_transactions(decoded_records(batch.sparkSession, landed, columns), file_ids)
         staged.write.mode("overwrite").parquet(f"{out}/transactions/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
@@ -183,10 +171,6 @@ def staged_table(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions").drop("batch")
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
-    return VersionedTable(spark, out).current()
-
-
 def rows_from_sink(spark: SparkSession, out: str) -> DataFrame:
     """Rows of a Parquet sink, read through its commit log (committed batches only)."""
     return spark.read.parquet(out)

@@ -25,6 +25,7 @@ from spendlens.plans.report_sets import DASHBOARD_NAMES, DASHBOARD_SETS, LONG_FO
 from spendlens.schema import AGENCY, AMOUNT, NAICS, PSC, RAW_AMOUNT
 from spendlens.session import materialized
 from spendlens.sources import raw_files
+from spendlens.sources.batches import last_batch
 from spendlens.sources.extracts import DOWNLOAD_COLUMNS
 from spendlens.sources.raw_files import FILE_COL
 
@@ -48,17 +49,18 @@ def start_dashboard_refresh(files: DataFrame, store: str, checkpoint: str, k: in
 
 
 def take_in(files: DataFrame, store: str, batch_id: int) -> None:
-    """Add the files ``(path, content)`` of one batch to the store."""
+    """Add the files of one batch, named by ``path``, to the store."""
     spark = files.sparkSession
+    found = raw_files.file_headers(spark, [r["path"] for r in files.select("path").collect()])
     lacking = F.array_except(F.array(*map(F.lit, NEEDED)), F.col("header"))
-    headers = raw_files.file_headers(files).select(FILE_COL, lacking.alias("missing_columns"))
+    headers = found.select(FILE_COL, lacking.alias("missing_columns"))
     headers.where(F.size("missing_columns") > 0).write.mode("overwrite").parquet(_part(store, "set_aside", batch_id))
     set_aside = spark.read.parquet(_part(store, "set_aside", batch_id))
 
-    records = raw_files.null_tokens(raw_files.decode_files(files.select("path", "content"), DOWNLOAD_COLUMNS), DOWNLOAD_COLUMNS)
-    folders = F.split("path", "/")
-    selected = files.select(F.element_at(folders, -1).alias(FILE_COL), F.element_at(folders, -2).alias("selection"))
-    records = materialized(records.join(set_aside, FILE_COL, "left_anti").join(selected, FILE_COL), "taken-in")
+    useful = found.join(set_aside, FILE_COL, "left_anti")
+    selection = F.element_at(F.split(raw_files.PATH_COL, "/"), -2)
+    records = raw_files.file_records(spark, useful, DOWNLOAD_COLUMNS).withColumn("selection", selection)
+    records = materialized(records, "taken-in")
 
     inputs = dashboard_inputs(dashboard_base(records))
     sums, codes = inputs.table, records.select("selection", NAICS, PSC)
@@ -90,8 +92,7 @@ def stored_inputs(spark: SparkSession, store: str, batch_id: int) -> GroupedInpu
 
 def current_reports(spark: SparkSession, store: str) -> DataFrame:
     """The reports after the last batch, in long form."""
-    reports = spark.read.parquet(f"{store}/reports")
-    return reports.where(F.col("batch") == reports.agg(F.max("batch")).scalar()).drop("batch")
+    return last_batch(spark, f"{store}/reports")
 
 
 def files_set_aside(spark: SparkSession, store: str) -> DataFrame:

@@ -208,20 +208,21 @@ def same(a, b):
 
 def test_upsert_keeps_latest_version_and_is_idempotent(spark, scratch):
     from spendlens.sources.tables import read_extracts
-    from spendlens.sources.versioned import VersionedTable
+    from spendlens.sources.batches import current_rows, write_batch
 
     naics, psc = read_extracts(spark, tables("odd"))
-    table = VersionedTable(spark, scratch)
-    table.merge(naics)
-    table.merge(psc)
-    first = sorted(tuple(r) for r in table.current().collect())
-    table.merge(psc)
-    table.merge(naics)
-    assert sorted(tuple(r) for r in table.current().collect()) == first
+    table = f"{scratch}/table"
+    for batch, rows in enumerate((naics, psc)):
+        write_batch(rows, table, batch)
+    current = lambda: current_rows(spark, table).select(*naics.columns).collect()
+    first = sorted(tuple(r) for r in current())
+    for batch, rows in enumerate((psc, naics), start=2):
+        write_batch(rows, table, batch)
+    assert sorted(tuple(r) for r in current()) == first
     n, p = downloads("odd")
     both = pd.concat([n, p[n.columns]], ignore_index=True)
     latest = both.groupby("contract_transaction_unique_key")["last_modified_date"].max()
-    got = {r["contract_transaction_unique_key"]: r["last_modified_date"] for r in table.current().collect()}
+    got = {r["contract_transaction_unique_key"]: r["last_modified_date"] for r in current()}
     assert len(got) == len(latest)
     for key, when in latest.items():
         assert pd.Timestamp(got[key]).tz_localize("UTC") == when

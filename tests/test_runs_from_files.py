@@ -12,7 +12,7 @@ from spendlens.schema import AGENCY, AWARD_TYPE, DESCRIPTION, FISCAL_YEAR, RAW_A
 from spendlens.session import checkpoint_root, delete_scratch, materialized
 from spendlens.sources.extracts import read_csv_extract
 from spendlens.sources.sinks import CSV_OPTIONS, export_report
-from spendlens.sources.versioned import VersionedTable
+from spendlens.sources.batches import current_rows, write_batch
 
 
 def _write(path, rows, columns=REPORT_COLUMNS):
@@ -68,14 +68,15 @@ def test_exported_csv_reads_back_exactly(spark, scratch):
     assert sorted(r[0] for r in back.collect()) == sorted(names)
 
 
-def test_stream_batches_and_plain_merges_share_one_table(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", "k", "m")
+def test_the_earliest_of_equal_versions_stays_and_a_replayed_batch_counts_once(spark, scratch):
+    table = f"{scratch}/t"
     rows = lambda *r: spark.createDataFrame(r, "k string, m int, v string")
-    table.merge(rows(("a", 1, "first")))
-    table.merge(rows(("b", 1, "b")))
-    table.merge(rows(("c", 1, "c"), ("a", 1, "tie")), "stream", 0)
-    assert table.has_batch("stream", 0) and not table.has_batch("stream", 1) and not table.has_batch("other", 0)
-    assert sorted((r["k"], r["v"]) for r in table.current().collect()) == [("a", "first"), ("b", "b"), ("c", "c")]
+    write_batch(rows(("a", 1, "first")), table, 0)
+    write_batch(rows(("b", 1, "b")), table, 1)
+    for _ in range(2):
+        write_batch(rows(("c", 1, "c"), ("a", 1, "tie"), ("b", 0, "late")), table, 2)
+        assert spark.read.parquet(table).count() == 5
+        assert sorted((r["k"], r["v"]) for r in current_rows(spark, table, "k", "m").collect()) == [("a", "first"), ("b", "b"), ("c", "c")]
 
 
 def test_retention_breaks_at_a_gap_year_and_leaves_the_last_year_open(spark):

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from spendlens.streaming import jobs as streaming
-from spendlens.sources.versioned import VersionedTable
+from spendlens.sources.batches import current_rows, last_batch
 
 SCHEMA = (
     "contract_transaction_unique_key string, last_modified_date timestamp, awarding_agency_name string, "
@@ -38,25 +38,24 @@ def test_running_totals_after_every_batch(spark, scratch):
     out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     rows = streaming.stacked(rows_stream(spark, folder), None)
     streaming.wait(streaming.start_agency_totals(rows, out, checkpoint, available_now=True))
-    table = VersionedTable(spark, out)
-    assert table.versions() == [1, 2, 3]
-    first = {r["awarding_agency_name"]: (r["total_obligation"], r["number_of_transactions"]) for r in spark.read.parquet(table.path(1)).collect()}
+    assert sorted(f for f in os.listdir(out) if f.startswith("batch=")) == ["batch=0", "batch=1", "batch=2"]
+    first = {r["awarding_agency_name"]: (r["total_obligation"], r["number_of_transactions"]) for r in spark.read.parquet(f"{out}/batch=0").collect()}
     assert first == {"A": (100.0, 1), "B": (0.0, 1)}
-    last = {r["awarding_agency_name"]: (r["total_obligation"], r["number_of_transactions"]) for r in table.current().collect()}
+    last = {r["awarding_agency_name"]: (r["total_obligation"], r["number_of_transactions"]) for r in last_batch(spark, out).collect()}
     assert last == {"A": (350.0, 3), "B": (0.0, 1), None: (10.0, 2)}
 
 
 def test_upsert_ignores_late_older_versions_and_restarts_cleanly(spark, scratch):
     folder = os.path.join(scratch, "in")
     land(spark, folder)
-    table = VersionedTable(spark, os.path.join(scratch, "table"))
+    table = os.path.join(scratch, "table")
     checkpoint = os.path.join(scratch, "cp")
     streaming.wait(streaming.start_upsert(rows_stream(spark, folder), table, checkpoint, available_now=True))
-    got = {r["contract_transaction_unique_key"]: (r["last_modified_date"], r["total_dollars_obligated"]) for r in table.current().collect()}
+    got = {r["contract_transaction_unique_key"]: (r["last_modified_date"], r["total_dollars_obligated"]) for r in current_rows(spark, table).collect()}
     assert got == {"k1": (T2, "150"), "k2": (T1, "oops"), "k3": (T1, "5")}
-    before = table.versions()
+    before = spark.read.parquet(table).inputFiles()
     streaming.wait(streaming.start_upsert(rows_stream(spark, folder), table, checkpoint, available_now=True))
-    assert table.versions() == before
+    assert spark.read.parquet(table).inputFiles() == before
 
 
 def test_distinct_rows_survive_late_repeats(spark, scratch):
