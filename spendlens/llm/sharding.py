@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.columns import quoted, spare
@@ -15,14 +15,15 @@ STEP = 8
 
 
 def shard_directory(sizes: DataFrame, limit_bytes: int) -> DataFrame:
-    """``(bits, prefix, depth, shard_bytes, pages)`` from the rows ``(hash, bytes)`` of a corpus.
+    """``(bits, prefix, depth, shard_bytes, parts)`` from the rows ``(hash, bytes)`` of a corpus.
 
     All documents start in one bucket. A bucket over the limit is split by the next
     bit of the hash, the others stay. Sizes are summed once by as many leading bits as
     an even spread would need and two more; the sums of all shorter prefixes follow
     from these, and the shortest prefix that fits is the shard. Only what is still over
-    the limit is summed again, by further bits. A bucket that no bit can split (one
-    document, or rows with one hash) gets as many pages as would be half full.
+    the limit is summed again, by further bits. The rows of a bucket that no bit can split
+    (those with one hash) are dealt to ``parts`` of four limits or so, to be cut into pages;
+    other buckets, and single documents over the limit, have 0 parts.
     """
     total = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     first, bits, directory = 0, max(0, math.ceil(math.log2(max(1.0, total / limit_bytes)))) + 2, None
@@ -35,11 +36,11 @@ def shard_directory(sizes: DataFrame, limit_bytes: int) -> DataFrame:
         above = above.withColumn("node", F.expr(f"shiftrightunsigned(prefix, {bits} - depth)"))
         nodes = above.groupBy("depth", "node").agg(F.sum("bytes").alias("shard_bytes")).where(F.col("shard_bytes") <= limit_bytes)
         fits = above.join(nodes, ["depth", "node"]).groupBy("prefix").agg(F.min(F.struct("depth", "shard_bytes")).alias("x"))
-        fits = fits.select("prefix", "x.*", F.lit(1).alias("pages"))
+        fits = fits.select("prefix", "x.*", F.lit(0).alias("parts"))
         stuck = F.col("one_hash") | F.lit(bits + STEP > 63)
-        pages = F.when(F.col("docs") == 1, 1).otherwise(F.ceil(2 * F.col("bytes") / limit_bytes)).cast("int")
+        parts = F.when(F.col("docs") == 1, 0).otherwise(F.ceil(F.col("bytes") / (4 * limit_bytes))).cast("int")
         crowded = cells.where(F.col("bytes") > limit_bytes)
-        alone = crowded.where(stuck).select("prefix", F.lit(bits).alias("depth"), F.col("bytes").alias("shard_bytes"), pages.alias("pages"))
+        alone = crowded.where(stuck).select("prefix", F.lit(bits).alias("depth"), F.col("bytes").alias("shard_bytes"), parts.alias("parts"))
         found = fits.unionByName(alone).select(F.lit(bits).alias("bits"), "*")
         directory = found if directory is None else directory.unionByName(found)
         crowded = crowded.where(~stuck).select("prefix")
@@ -57,8 +58,8 @@ def assign_shards(
     A shard is named by the hash bits that its documents share (``root`` for none), and
     holds ``limit_bytes`` of UTF-8 text or less; only a single longer document goes over.
     NULL texts count 0 bytes. Rows that agree in id and text have one hash: if they alone
-    are over the limit, each is dealt to one of several pages (``0110.3``), half full on
-    average, and ``<out>_bytes`` is that of all pages. If ``docs`` has one of the new names
+    are over the limit, they fill several pages (``0110.3.1``), each a shard within the
+    limit, and ``<out>_bytes`` is that of all pages. If ``docs`` has one of the new names
     already, the new column gets a leading underscore.
     """
     shard, shard_bytes, size = (spare(docs, n) for n in (out, f"{out}_bytes", f"{out}_doc_bytes"))
@@ -70,11 +71,23 @@ def assign_shards(
     # One entry for each prefix of the first level holds the deeper ones below it.
     top = directory.agg(F.min("bits")).first()[0] or 2
     cell, found = spare(keyed, "_cell"), spare(keyed, "_found")
-    entry = F.struct("bits", "prefix", "depth", "shard_bytes", "pages")
+    entry = F.struct("bits", "prefix", "depth", "shard_bytes", "parts")
     cells = directory.groupBy(F.expr(f"shiftrightunsigned(prefix, bits - {top})").alias(cell)).agg(F.collect_list(entry).alias(found))
     joined = keyed.join(cells, F.shiftrightunsigned(F.col(hash_), 64 - top) == F.col(cell))
     joined = joined.withColumn(found, F.expr(f"filter({found}, x -> shiftrightunsigned({hash_}, 64 - x.bits) = x.prefix)[0]"))
     name = F.expr(f"if({found}.depth = 0, 'root', lpad(bin(shiftrightunsigned({found}.prefix, {found}.bits - {found}.depth)), {found}.depth, '0'))")
-    page = F.when(F.col(found)["pages"] > 1, F.concat(F.lit("."), F.floor(F.rand(42) * F.col(found)["pages"]).cast("string")))
-    joined = joined.withColumn(shard, F.concat(name, F.coalesce(page, F.lit("")))).withColumn(shard_bytes, F.col(found)["shard_bytes"])
+    joined = joined.withColumn(shard, name).withColumn(shard_bytes, F.col(found)["shard_bytes"])
+    if directory.where("parts > 0").take(1):
+        paged = _in_pages(joined.where(F.col(found)["parts"] > 0), F.col(found)["parts"], shard, size, limit_bytes)
+        joined = joined.where(F.col(found)["parts"] == 0).unionByName(paged.select(*joined.columns))
     return joined.select(*[quoted(c) for c in docs.columns], shard, shard_bytes, size)
+
+
+def _in_pages(rows: DataFrame, parts: Column, shard: str, size: str, limit_bytes: int) -> DataFrame:
+    """``rows`` with their page added to their shard: numbered within their part, as many to a page as surely fit."""
+    deal, part, page = (spare(rows, n) for n in ("_deal", "_part", "_page"))
+    dealt = rows.withColumn(deal, F.rand(42)).withColumn(part, F.floor(F.col(deal) * parts))
+    alike = Window.partitionBy(shard, part)
+    room = F.greatest(F.lit(1), F.floor(limit_bytes / F.max(size).over(alike)))
+    numbered = dealt.withColumn(page, F.floor((F.row_number().over(alike.orderBy(deal)) - 1) / room))
+    return numbered.withColumn(shard, F.concat_ws(".", shard, part, page))
