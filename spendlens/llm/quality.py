@@ -11,12 +11,13 @@ from spendlens.llm.columns import quoted, spare
 from spendlens.session import materialized
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: Ratios that the adaptive rules judge, and for each the least spread that counts as ordinary variation.
-RATIOS = {"word_length": 0.45, "symbol_share": 0.05, "dup_share": 0.2, "repeat_share": 0.15}
-#: A text is rejected if a ratio lies further outside the middle half of its group than this many spreads.
-FENCE = 3.0
-#: Documents that a source needs in a language for thresholds of its own.
-LEAST_GROUP = 500
+#: Ratios that the adaptive rules judge. For each, the quantile of a group that marks its outer edge, and how many
+#: times as far from the median as that edge a text may lie. Repetition is rare, so only its last percent shows it.
+RATIOS = {"word_length": (0.9, 5), "symbol_share": (0.9, 5), "dup_share": (0.99, 2), "repeat_share": (0.99, 2)}
+#: What is allowed beyond, so that one symbol does not condemn a text where the others have none.
+GRAIN = 0.02
+#: Documents with which a source's own limits count as much as those of its whole language; more count more.
+EVEN_WEIGHT = 500
 
 
 def _let(value: Column, body) -> Column:
@@ -73,20 +74,28 @@ def _ratios(m: Column) -> dict[str, Column]:
 def _fences(measured: DataFrame, lang: Column, source: Column, m: Column) -> DataFrame:
     """``(lang, source, <ratio>_low, <ratio>_high)`` per language and source.
 
-    Each group is summed up in one quantile sketch per ratio. The sketches of a
-    language's sources merge into one for the language, which serves its small sources.
+    Each group is summed up in one quantile sketch per ratio, and the sketches of a
+    language's sources merge into one for the language. Limits come from both, a source's
+    own weighing the more the more documents it has.
     """
     passing = measured.where(~base_failed(m)).select(lang.alias("lang"), source.alias("source"), *[r.alias(k) for k, r in _ratios(m).items()])
     own = materialized(passing.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(r, 4096).alias(r) for r in RATIOS]), "quality")
     whole = own.groupBy(F.col("lang").alias("all_lang")).agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RATIOS])
     both = own.join(whole, F.col("lang").eqNullSafe(F.col("all_lang")))
-    large = F.kll_sketch_get_n_double(F.col("word_length")) >= LEAST_GROUP
+    n = F.kll_sketch_get_n_double(F.col("word_length"))
+    weight = n / (n + EVEN_WEIGHT)
+
+    def limit(ratio: str, edge: float, reach: int) -> Column:
+        def of(sketch: str) -> Column:
+            middle, outer = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, edge))
+            return middle + reach * (outer - middle)
+
+        return weight * of(ratio) + (1 - weight) * of(f"all_{ratio}")
+
     limits = []
-    for ratio, least in RATIOS.items():
-        sketch = F.when(large, F.col(ratio)).otherwise(F.col(f"all_{ratio}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        spread = F.greatest(high - low, F.lit(least))
-        limits += [F.round(low - FENCE * spread, 2).alias(f"{ratio}_low"), F.round(high + FENCE * spread, 2).alias(f"{ratio}_high")]
+    for ratio, (edge, reach) in RATIOS.items():
+        limits.append(F.round(limit(ratio, round(1 - edge, 2), reach) - GRAIN, 2).alias(f"{ratio}_low"))
+        limits.append(F.round(limit(ratio, edge, reach) + GRAIN, 2).alias(f"{ratio}_high"))
     return materialized(both.select("lang", "source", *limits), "quality")
 
 
@@ -114,7 +123,10 @@ def with_verdict(measured: DataFrame, measures: str, out: str, lang_col: str = "
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``(id, MEASURES..., base_failed, kept)`` for every row of ``docs``; NULL texts count as empty."""
+    """``(id, MEASURES..., base_failed, kept)`` for every row of ``docs``, repeated ones included; no rows for no rows.
+
+    NULL texts count as empty.
+    """
     narrow = docs.select(quoted(id_col).alias("id"), quoted(lang_col).alias("lang"), quoted(source_col).alias("source"), quoted(text_col).alias("text"))
     measured = materialized(with_measures(narrow, "text", "m").drop("text"), "quality")
     judged = with_verdict(measured, "m", "kept")
