@@ -55,9 +55,24 @@ def tiles(item: np.ndarray, text: np.ndarray, starts: list[tuple[int, int]], n:
     return found
 
 
-def _search(index: PhraseIndex, text: str, coverage: float) -> Iterator[tuple[int, int, list]]:
-    """``(item number, covered words, tiles)`` of the items of which ``text`` covers enough."""
+def item_indexes(items: list[str | None], n: int) -> list[PhraseIndex]:
+    """Indexes of the items' phrases of ``n`` words; an item of fewer words is one phrase of an index of its own length.
+
+    Every index numbers the items as ``items`` does.
+    """
+    seeds = [min(n, len(words_of(t or "").hashes)) for t in items]
+    return [PhraseIndex([t if k == seed else None for t, k in zip(items, seeds, strict=True)], seed) for seed in sorted({*seeds} - {0})]
+
+
+def _search(indexes: list[PhraseIndex], text: str, coverage: float) -> Iterator[tuple[int, int, int, list]]:
+    """``(item number, its words, covered words, tiles)`` of the items of which ``text`` covers enough."""
     words = words_of(text).hashes
+    for index in indexes:
+        for item, covered, found in _search_one(index, words, coverage):
+            yield item, len(index.texts[item]), covered, found
+
+
+def _search_one(index: PhraseIndex, words: np.ndarray, coverage: float) -> Iterator[tuple[int, int, list]]:
     at, first = index.seeds(words)
     if not len(at):
         return
@@ -103,23 +118,23 @@ def find_contamination(
     """``(id, item, coverage, tiles)`` for every document that holds a benchmark item.
 
     An item counts as held when passages of ``n`` words or more, in any order, cover
-    ``coverage`` of its words. Words are compared without case and punctuation. Items and
-    texts that are NULL or shorter than ``n`` words match nothing; repeated rows are
-    reported once each. Tiles give word positions in text and item, and lengths.
+    ``coverage`` of its words. Words are compared without case and punctuation. An item
+    shorter than ``n`` words must stand in the text as it is. NULL and empty items and
+    texts match nothing; repeated rows are reported once each. Tiles give word positions in text and item, and lengths.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     schema = f"id {id_type}, item {item_type}, coverage double, tiles array<struct<text_word:int,item_word:int,words:int>>"
     texts = docs.select(quoted(id_col).alias("id"), quoted(text_col).cast("string").alias("text"))
     found = None
     for rows in _blocks(benchmark.select(quoted(item_col).alias("item"), quoted(item_text_col).cast("string").alias("text"))):
-        index, items = PhraseIndex([r["text"] for r in rows], n), [r["item"] for r in rows]
+        indexes, items = item_indexes([r["text"] for r in rows], n), [r["item"] for r in rows]
 
-        def search(batches: Iterator[pd.DataFrame], index=index, items=items) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pd.DataFrame], indexes=indexes, items=items) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 hits = [
-                    (id_, items[item], covered / len(index.texts[item]), [dict(zip(("text_word", "item_word", "words"), t, strict=True)) for t in tiled])
+                    (id_, items[item], covered / size, [dict(zip(("text_word", "item_word", "words"), t, strict=True)) for t in tiled])
                     for id_, text in zip(batch["id"], batch["text"], strict=True)
-                    for item, covered, tiled in _search(index, text or "", coverage)
+                    for item, size, covered, tiled in _search(indexes, text or "", coverage)
                 ]
                 yield pd.DataFrame(hits, columns=["id", "item", "coverage", "tiles"])
 
@@ -128,10 +143,10 @@ def find_contamination(
     return found if found is not None else docs.sparkSession.createDataFrame([], schema)
 
 
-def _free_of(index: PhraseIndex, text: Column, coverage: float) -> Column:
+def _free_of(indexes: list[PhraseIndex], text: Column, coverage: float) -> Column:
     @F.pandas_udf("boolean")
     def free(texts: pd.Series) -> pd.Series:
-        return pd.Series([next(_search(index, t or "", coverage), None) is None for t in texts], dtype="bool")
+        return pd.Series([next(_search(indexes, t or "", coverage), None) is None for t in texts], dtype="bool")
 
     return free(text)
 
@@ -144,5 +159,5 @@ def drop_contaminated(
     Each row is judged by its own text, so no row moves between tasks.
     """
     for rows in _blocks(benchmark.select(quoted(item_text_col).cast("string").alias("text"))):
-        docs = docs.where(_free_of(PhraseIndex([r["text"] for r in rows], n), quoted(text_col).cast("string"), coverage))
+        docs = docs.where(_free_of(item_indexes([r["text"] for r in rows], n), quoted(text_col).cast("string"), coverage))
     return docs

@@ -144,6 +144,24 @@ for _id, _names in {
         TEMPLATES += [(_full, f"This work is licensed under a Creative Commons {_name}{_version} License.") for _name in _names]
         if _version:
             TEMPLATES.append((_full, f"Licensed under CC {_id}{_version[:4]}."))
+# Short notices as people write them, and the lines that name a license by its identifier.
+for _id, _names in {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "GPL-2.0": ["GNU GPL v2 License", "GPLv2 License"],
+    "GPL-3.0": ["GNU GPL v3 License", "GPLv3 License"],
+    "LGPL-3.0": ["GNU LGPL v3 License", "LGPLv3 License"],
+    "AGPL-3.0": ["GNU AGPL v3 License", "AGPLv3 License"],
+}.items():
+    for _name in _names:
+        TEMPLATES += [(_id, f"{_start} the {_name}.") for _start in ("Licensed under", "Distributed under", "Distributed under the terms of")]
+TEMPLATES += [("MIT", "MIT License Copyright (c)"), ("ISC", "ISC License Copyright (c)")]
+TEMPLATES += [(_id, f"SPDX-License-Identifier: {_id}") for _id in dict.fromkeys(name for name, _ in TEMPLATES) if _id != "BSD"]
 TEMPLATES = list(dict.fromkeys(TEMPLATES))
 
 #: Names that a notice must hold if its template does.
@@ -250,7 +268,7 @@ def find_licenses(
     templates: list[tuple[str, str]] = TEMPLATES,
     id_col: str = "doc_id",
     text_col: str = "text",
-    n: int = 5,
+    n: int = 4,
     window: int = 4,
     coverage: float = 0.8,
     band: int = 8,
@@ -261,6 +279,7 @@ def find_licenses(
     with the text around it, and reported if ``coverage`` of its words are found in order
     and the words that tell it from similar licenses agree, inserted ones included.
     ``start`` and ``end`` count characters. NULL, empty and short texts hold no notice.
+    Repeated rows are searched and reported once each.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     index, names = PhraseIndex([t for _, t in templates], n), [name for name, _ in templates]
