@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendlens import jobs
@@ -81,13 +82,13 @@ def test_distinct_rows_keep_their_state_in_rocksdb(spark, scratch):
     assert spark.conf.get(streaming.STATE_PROVIDER) == before
 
 
-@pytest.mark.parametrize("name", ["streaming_agency_spending", "streaming_distinct_transactions", "streaming_keyword_alerts"])
+@pytest.mark.parametrize("name", ["streaming_agency_spending", "streaming_distinct_transactions", "streaming_keyword_alerts", "streaming_top_agency_alerts"])
 def test_a_table_streams_as_one_file_or_as_a_folder_of_files(spark, scratch, name):
     rows = spark.createDataFrame([row for batch in BATCHES for row in batch], SCHEMA)
     one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
     os.mkdir(one)
     for table in ("naics_extract", "psc_extract"):
-        rows.toPandas().to_parquet(f"{one}/{table}.parquet", coerce_timestamps="us")
+        pq.write_table(rows.toArrow(), f"{one}/{table}.parquet")
         rows.repartition(3).write.parquet(f"{many}/{table}.parquet")
     from_one, from_many = (Counter(map(str, getattr(jobs, name)(spark, root).collect())) for root in (one, many))
     assert from_one and from_one == from_many
