@@ -82,7 +82,7 @@ def test_distinct_rows_keep_their_state_in_rocksdb(spark, scratch):
     assert spark.conf.get(streaming.STATE_PROVIDER) == before
 
 
-@pytest.mark.parametrize("name", ["streaming_agency_spending", "streaming_distinct_transactions", "streaming_keyword_alerts", "streaming_top_agency_alerts"])
+@pytest.mark.parametrize("name", ["streaming_agency_spending", "streaming_distinct_transactions", "streaming_keyword_alerts", "streaming_top_agency_alerts", "streaming_upsert_transactions"])
 def test_a_table_streams_as_one_file_or_as_a_folder_of_files(spark, scratch, name):
     rows = spark.createDataFrame([row for batch in BATCHES for row in batch], SCHEMA)
     one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
