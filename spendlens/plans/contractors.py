@@ -26,6 +26,20 @@ def name_pieces(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(name) - 2, F.lit(1))), lambda i: F.substring(name, i, 3)))
 
 
+def names_that_meet(rare: DataFrame, percent: int) -> DataFrame:
+    """``(left, right)`` for names with a common piece in ``rare (name, side, size, at, piece)`` that can be alike enough.
+
+    ``at`` is the place of the piece among the ``size`` pieces of its name, the rarest first.
+    """
+    one, other = (
+        rare.where(F.col("side") == i).select("piece", F.col("name").alias(side), F.col("size").alias(f"{side}_size"), (F.col("size") - F.col("at")).alias(f"{side}_rest"))
+        for i, side in enumerate(("left", "right"))
+    )
+    # From the first piece that two names share on, the rest of each must hold all that they share.
+    enough = F.least("left_rest", "right_rest") * (100 + percent) >= (F.col("left_size") + F.col("right_size")) * percent
+    return one.join(other, "piece").where(enough).select("left", "right").distinct()
+
+
 def similar_names(left: DataFrame, right: DataFrame, percent: int = 70) -> DataFrame:
     """``(left, right, score)`` for all names that share at least ``percent`` of the pieces in either.
 
@@ -39,10 +53,10 @@ def similar_names(left: DataFrame, right: DataFrame, percent: int = 70) -> DataF
     common = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
     ranked = pieces.join(common, "piece").groupBy("name", "side").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("p"))
     needed = F.size("p") - F.ceil(F.size("p") * percent / 100).cast("int") + 1
-    rare = materialized(ranked.select("name", "side", F.size("p").alias("size"), F.explode(F.slice("p", F.lit(1), needed)["piece"]).alias("piece")), "rare-pieces")
-    one, other = (rare.where(F.col("side") == i).select("piece", F.col("name").alias(side), F.col("size").alias(f"{side}_size")) for i, side in enumerate(("left", "right")))
-    alike = F.least("left_size", "right_size") * 100 >= F.greatest("left_size", "right_size") * percent
-    pairs = one.join(other, "piece").where(alike).select("left", "right").distinct()
+    rare = ranked.select("name", "side", F.size("p").alias("size"), F.posexplode(F.slice("p", F.lit(1), needed)["piece"]).alias("at", "piece"))
+    # Few rows that meet in very many pairs: their number of files sets how many tasks share that work.
+    rare = materialized(rare.repartition(4 * left.sparkSession.sparkContext.defaultParallelism, "piece"), "rare-pieces")
+    pairs = names_that_meet(rare, percent)
     for i, side in enumerate(("left", "right")):
         pairs = pairs.join(sides.where(F.col("side") == i).select(F.col("name").alias(side), F.col("pieces").alias(f"{side}_pieces")), side)
     shared = F.size(F.array_intersect("left_pieces", "right_pieces"))
@@ -57,7 +71,8 @@ def recipient_id_suggestions(rows: DataFrame) -> DataFrame:
     have the best score; the smallest id is given. Each name is compared once, however many rows have it.
     """
     named = F.col(RECIPIENT_NAME)
-    known = materialized(rows.where(F.col(RECIPIENT_UEI).isNotNull()).select(RECIPIENT_UEI, plain_name(named).alias("right")).dropna().distinct(), "known-names")
+    known = materialized(rows.where(F.col(RECIPIENT_UEI).isNotNull()).select(RECIPIENT_UEI, named).distinct(), "known-spellings")
+    known = materialized(known.select(RECIPIENT_UEI, plain_name(named).alias("right")).dropna().distinct(), "known-names")
     asked = current_transactions(rows, RECIPIENT_UEI, RECIPIENT_NAME).where(F.col(RECIPIENT_UEI).isNull())
     asked = materialized(asked.select(TXN_KEY, RECIPIENT_NAME, plain_name(named).alias("left")), "unknown-recipients")
     names = lambda df, c: df.where(F.col(c).isNotNull()).select(F.col(c).alias("name")).distinct()

@@ -11,7 +11,7 @@ import pytest
 
 from compare import data_dir
 from spendlens import jobs
-from spendlens.plans.contractors import code_combinations, contractor_network_rank
+from spendlens.plans.contractors import names_that_meet, code_combinations, contractor_network_rank
 from spendlens.schema import AGENCY, NAICS, PSC, RECIPIENT_UEI
 
 FOLDERS = ["sf0.01", "odd"]
@@ -127,3 +127,10 @@ def test_code_combinations_of_the_downloads(spark, folder):
         assert math.isclose(r["confidence"], both / len(holding))
     singles = Counter(pair for c in codes for pair in itertools.permutations(c, 2))
     assert {p for p, n in singles.items() if n * 100 >= len(codes)} == {(r["codes"], r["further_code"]) for r in found if "," not in r["codes"]}
+
+
+def test_names_meet_only_where_enough_pieces_can_follow(spark):
+    rows = [("a", 0, 10, 0, "xyz"), ("b", 1, 10, 1, "xyz"), ("c", 1, 10, 2, "xyz"), ("d", 1, 14, 0, "xyz"), ("e", 1, 15, 0, "xyz")]
+    rare = spark.createDataFrame(rows, "name string, side int, size int, at int, piece string")
+    # Of 10 pieces each, 9 shared are 9 / 11; 8 shared are only 8 / 12.
+    assert {tuple(r) for r in names_that_meet(rare, 70).collect()} == {("a", "b"), ("a", "d")}
