@@ -111,27 +111,34 @@ def contractor_network_rank(subs: DataFrame, damping: float = 0.85, tolerance: f
     """Contractors by how much business they do with other well-connected ones, as prime or subcontractor.
 
     A contractor hands ``damping`` of its score on to its partners, in proportion to the business with each;
-    the rest is shared by all. What is still to move shrinks by ``damping`` with each step. The steps end
-    once that is below ``tolerance`` of the smallest score; several of them run as one job.
+    the rest is shared by all. As business counts both ways, Chebyshev's iteration applies: it moves each score
+    on from the last two, in far fewer steps. They end once no score can be off by more than ``tolerance`` of
+    itself, which holds when none moves by more than that part of what everyone gets from the shared rest.
+    Several steps run as one job. The links stay where they are; only scores are shuffled.
     """
     usable = F.when(~F.isnan(SUB_AMOUNT) & (F.abs(SUB_AMOUNT) != float("inf")), F.col(SUB_AMOUNT))
     pairs = subs.distinct().where(F.col(PRIME_UEI) != F.col(SUB_UEI)).groupBy(F.least(PRIME_UEI, SUB_UEI).alias("a"), F.greatest(PRIME_UEI, SUB_UEI).alias("b"))
     pairs = materialized(pairs.agg(F.sum(usable).alias("weight")).where("weight > 0"), "partners")
     links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     totals = links.groupBy("a").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("partners"))
-    links = materialized(links.join(totals, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share")), "partner-shares")
-    totals = materialized(totals, "partner-counts")
+    totals = materialized(totals.withColumn("id", F.monotonically_increasing_id()), "partner-counts")
     n = totals.count()
-    scores = totals.select("a", F.lit(1.0 / max(n, 1)).alias("score"))
-    left, least = float(n > 0), 0.0
-    while left > tolerance * least:
-        after = scores
-        for _ in range(STEPS):  # everyone has a partner, so everyone is given something
-            given = links.join(after, "a").groupBy(F.col("b").alias("a")).agg(F.sum(F.col("score") * F.col("share")).alias("given"))
-            after = given.select("a", (F.lit((1 - damping) / n) + damping * F.col("given")).alias("score"))
-        after = materialized(after, "scores")
-        change = F.abs(F.col("score") - F.col("before"))
-        moved, least = after.join(scores.withColumnRenamed("score", "before"), "a").agg(F.sum(change), F.min("score")).first()
-        scores, left = after, moved * damping**STEPS / (1 - damping**STEPS)
-    scores = scores.join(totals, "a")
+    links = links.join(totals, "a").select("id", "b", (F.col("weight") / F.col("total")).alias("share"), F.lit(0).alias("own"))
+    links = links.join(totals.select(F.col("a").alias("b"), F.col("id").alias("to")), "b").drop("b")
+    # A link to itself carries a contractor's own scores into the next step.
+    links = materialized(links.unionByName(totals.select("id", F.lit(0.0).alias("share"), F.lit(1).alias("own"), F.col("id").alias("to"))), "partner-shares")
+    links = links.repartition(int(subs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").persist()
+    scores = totals.select("id", F.lit(1.0 / max(n, 1)).alias("next"), F.lit(0.0).alias("last"), F.lit(0.0).alias("score"))
+    moved, pull = float(n > 0), 0.0
+    while moved * n > tolerance * (1 - damping):
+        for _ in range(STEPS):
+            pull = 1 / (1 - damping**2 * pull / (4 if pull > 1 else 2)) if pull else 1.0
+            sums = [F.sum(F.col(score) * F.col(part)).alias(name) for score, part, name in (("next", "share", "given"), ("next", "own", "now"), ("last", "own", "last"))]
+            given = links.join(scores, "id").groupBy(F.col("to").alias("id")).agg(*sums)
+            given = given.select("id", "now", "last", (F.lit((1 - damping) / n) + damping * F.col("given")).alias("score"))
+            scores = given.select("id", (pull * (F.col("score") - F.col("last")) + F.col("last")).alias("next"), F.col("now").alias("last"), "score")
+        scores = materialized(scores, "scores")
+        moved = scores.agg(F.max(F.abs(F.col("score") - F.col("last")))).first()[0]
+    links.unpersist()
+    scores = scores.join(totals, "id")
     return order_report(scores.select(F.col("a").alias("contractor_uei"), "score", "partners"), [("score", "desc"), ("contractor_uei", "asc")])

@@ -11,8 +11,10 @@ import pytest
 
 from compare import data_dir
 from spendlens import jobs
+from spendlens.plans import contractors
 from spendlens.plans.contractors import names_that_meet, code_combinations, contractor_network_rank
 from spendlens.schema import AGENCY, NAICS, PSC, RECIPIENT_UEI
+from spendlens.session import materialized
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -83,6 +85,15 @@ def test_network_of_one_prime_with_two_subcontractors(spark):
     assert contractor_network_rank(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_network_scores_settle_in_few_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(contractors, "materialized", lambda df, name: written.append(name) or materialized(df, name))
+    rows = [(f"p{i}", f"s{j}", 10.0 ** (i * j % 7)) for i in range(20) for j in range(i, 200, i + 1)]
+    found = contractor_network_rank(spark.createDataFrame(rows, "prime_awardee_uei string, subawardee_uei string, subaward_amount double"))
+    assert math.isclose(sum(r["score"] for r in found.collect()), 1, rel_tol=1e-9)
+    assert written.count("scores") * contractors.STEPS <= 48
+
+
 def code_sets(rows, support) -> list[tuple]:
     baskets = defaultdict(set)
     for uei, agency, naics, psc in rows:
