@@ -300,6 +300,17 @@ def test_wrappers_of_a_whole_page_keep_its_article():
     assert main_text(f"{body}<form>Many more words than the article itself has to offer</form>") == "The text of this page"
 
 
+def test_an_article_loses_the_menu_that_its_host_repeats_in_it(spark):
+    menu = "".join(f"<li>{w}</li>" for w in ("Home", "News", "About us", "Contact", "Log in"))
+    shared = prose(70, 30)  # two of six articles quote the same passage
+    texts = [f"{prose(71 + i, 25)} {shared if i < 2 else prose(81 + i, 10)}" for i in range(6)]
+    pages = [(i, "http://c.example/", f"<article><ul>{menu}</ul><p>{text}</p><h2>Summary</h2></article>") for i, text in enumerate(texts)]
+    pages += [(6, "http://c.example/", pages[0][2]), (7, "http://d.example/", pages[0][2])]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    expected = {i: f"{text} Summary" for i, text in enumerate([*texts, texts[0]])}
+    assert {r["page"]: r["text"] for r in found} == expected | {7: f"Home News About us Contact Log in {texts[0]} Summary"}
+
+
 def test_only_long_repeats_and_repeated_blocks_are_cut(spark):
     menu = "".join(f"<li>{w}</li>" for w in ("Home", "News", "About us", "Contact", "Log in"))
     phrase, notice = "at the end of the day", prose(60, 30)
