@@ -207,13 +207,18 @@ def dashboard_inputs(base: DataFrame) -> GroupedInputs:
     return grouped_inputs(base, DASHBOARD_SETS)
 
 
-def dashboard_reports_of(inputs: GroupedInputs, naics: DataFrame, psc: DataFrame | None, k: int = 3) -> dict[str, DataFrame]:
-    """The dashboard's reports from its sums; of the downloads only their codes are read."""
+def dashboard_reports_of(
+    inputs: GroupedInputs, naics: DataFrame, psc: DataFrame | None, k: int = 3, scope: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The dashboard's reports from its sums; of the downloads only their codes are read.
+
+    ``scope`` holds the agencies to report on, by default the ``k`` top ones.
+    """
     agencies = inputs.slice("agency")
     if agencies.isEmpty():
         return {}
     # The k-row scope is written once, so the reports read it instead of re-ranking.
-    scope = materialized(top_agencies(agencies, k), "scope")
+    scope = scope if scope is not None else materialized(top_agencies(agencies, k), "scope")
     build = {
         "agency_spending": ("agency", lambda s: reports.agency_spending(s)),
         "agency_naics_spending": ("naics", lambda s: reports.agency_naics_spending(s, naics, scope, k)),

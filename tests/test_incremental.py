@@ -15,7 +15,7 @@ from spendlens.plans.report_sets import run_dashboard
 from spendlens.schema import AGENCY, MODIFIED, RAW_AMOUNT
 from spendlens.streaming.alerts import start_top_agency_alerts, top_agency_alerts
 from spendlens.streaming.jobs import download_stream, landed_files, wait
-from spendlens.streaming.refresh import current_reports, files_set_aside, renew_reports, start_dashboard_refresh, take_in
+from spendlens.streaming.refresh import current_reports, files_set_aside, renew_reports, reports_after, start_dashboard_refresh, take_in
 
 HEADER = (
     "awarding_agency_name,total_dollars_obligated,naics_code,product_or_service_code,type_of_set_aside,recipient_uei,recipient_name,organizational_type,"
@@ -55,6 +55,28 @@ def test_reports_after_each_file_cover_all_files(spark, scratch):
     assert sorted(map(str, current_reports(spark, store).collect())) == before
 
 
+def test_files_taken_in_together_each_get_their_reports(spark, scratch):
+    landing, store, checkpoint = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/checkpoint"
+    # Agencies enter the top, and codes get selected, within a batch.
+    batches = [
+        {"naics/9.csv": ["A,10,541611,R401", "B,20,541611.0,R402", "C,30,541612,"]},
+        {"psc/8.csv": ["D,25,541614,R401", ",100,541611,R404"], "naics/7.csv": ["D,90,541614,R403", "B,-5,541612,R401"], "psc/6.csv": ["A,200,541614,R402"]},
+    ]
+    taken, whole, landed = {"naics": [], "psc": []}, {}, 0
+    for batch in batches:
+        for name, rows in batch.items():
+            path = download(f"{landing}/{name}", *rows)
+            landed += 1
+            os.utime(path, (1_700_000_000 + landed,) * 2)
+            taken[name.split("/")[0]].append(path)
+            whole[os.path.basename(path)] = run_dashboard(spark, taken["naics"], taken["psc"] or None).collect()
+        wait(start_dashboard_refresh(landed_files(spark, f"{landing}/*", None), store, checkpoint, available_now=True, after_each_file=True))
+    for name, expected in whole.items():
+        found = reports_after(spark, store, name)
+        assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in expected], found.columns)
+    assert sorted(map(str, current_reports(spark, store).collect())) == sorted(map(str, found.collect()))
+
+
 def alerts_by_hand(rows) -> list[tuple]:
     days, totals, before, found = defaultdict(list), {}, None, []
     for day, agency, amount in rows:
