@@ -7,7 +7,7 @@ import io
 import os
 import zipfile
 
-from spendlens.sources import extracts
+from spendlens.sources import extracts, raw_files
 from spendlens.sources.raw_files import number_text
 from spendlens.sources.sinks import export_bundle, export_report
 
@@ -219,3 +219,17 @@ def test_xlsx_reader_reads_every_row_of_the_real_workbooks(spark, scratch):
         got[r["source_file"]] = got.get(r["source_file"], 0) + 1
         assert r["contract_transaction_unique_key"] is not None
     assert got == expected
+
+
+def test_many_given_files_are_found_without_a_task_for_each(spark, scratch):
+    paths = [f"{scratch}/{i}.csv" for i in range(40)]
+    for path in paths:
+        with open(path, "w") as file:
+            file.write("a,b\n1,2\n")
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "read many files")
+    assert raw_files.file_records(spark, raw_files.file_headers(spark, paths), ["a"]).count() == 40
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 40
