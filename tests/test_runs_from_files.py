@@ -4,8 +4,11 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.__main__ import main
+from spendlens.plans import report_sets
+from spendlens.plans.grouped import grouped_inputs
 from spendlens.plans.report_sets import run_dashboard, run_notebook
 from spendlens.plans.reports import recipient_retention
 from spendlens.schema import AGENCY, AWARD_TYPE, DESCRIPTION, FISCAL_YEAR, RAW_AMOUNT, RECIPIENT_UEI, REPORT_COLUMNS
@@ -35,6 +38,26 @@ def test_a_row_in_both_files_counts_once_in_the_notebook_and_twice_in_the_dashbo
     assert [(r["total"], r["n"]) for r in twice] == [(205.0, 3)]
 
 
+def test_the_notebook_deduplicates_a_larger_table_in_more_tasks(spark, monkeypatch):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+    before, tasks = {k: spark.conf.get(k) for k in sizes}, []
+
+    def counted(base, sets):
+        tasks.append(base.rdd.getNumPartitions())
+        return grouped_inputs(base.limit(1), sets)
+
+    monkeypatch.setattr(report_sets, "grouped_inputs", counted)
+    rows = spark.range(20_000).select(*[F.lit("1").alias(c) if c == RAW_AMOUNT else F.sha2(F.concat(F.lit(c), "id"), 256).alias(c) for c in REPORT_COLUMNS])
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        report_sets.notebook_reports(rows)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks[0] > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_only_the_report_without_its_column_is_skipped(spark, scratch):
     path = _write(f"{scratch}/a.csv", [SHARED], [c for c in REPORT_COLUMNS if c != AWARD_TYPE])
     with pytest.warns(UserWarning, match="award_type_spending"):
