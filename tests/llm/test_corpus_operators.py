@@ -261,6 +261,37 @@ def test_chat_texts_read_back_exactly(spark):
     assert [chat.read_back(r["formatted"]) for r in rows] == [[("user", "q"), ("assistant", "good"), ("user", "ok")]]
 
 
+def test_long_conversations_take_no_more_steps_than_short_ones(spark, monkeypatch):
+    written, real = [], chat.materialized
+    monkeypatch.setattr(chat, "materialized", lambda df, name: written.append(name) or real(df, name))
+    steps = []
+    for turns in (3, 300):
+        tree = spark.range(1, turns + 1).selectExpr("1L conv", "id node", "nullif(id - 1, 0) parent", "0D score")
+        assert sorted(chat.best_paths(tree).collect()) == [(1, 1, i, i) for i in range(1, turns + 1)]
+        steps.append(len(written))
+    assert steps[1] == 2 * steps[0]
+
+
+def test_best_paths_equal_a_plain_walk(spark):
+    rng, rows, expected = random.Random(3), [], set()
+    for conv in range(60):
+        parents, scores = {}, {}
+        for node in rng.sample(range(1, 60), 25) if conv % 2 else range(1, 26):
+            known = list(parents)
+            parents[node] = None if not known else known[-1] if rng.random() < 0.8 else rng.choice([*known, 99])
+            scores[node] = rng.randint(0, 8) / 8
+        rows += [(conv, node, parent, scores[node]) for node, parent in parents.items()]
+        found = []
+        for leaf in parents.keys() - set(parents.values()):
+            path = [leaf]
+            while parents[path[0]] in parents:
+                path.insert(0, parents[path[0]])
+            found.append((-sum(scores[n] for n in path) / len(path), leaf, path))
+        expected |= {(conv, branch, depth, node) for branch, (*_, path) in enumerate(sorted(found)[:2], 1) for depth, node in enumerate(path, 1)}
+    paths = chat.best_paths(spark.createDataFrame(rows, "conv long, node long, parent long, score double"), 2).collect()
+    assert sorted(paths) == sorted(expected)
+
+
 def test_long_conversations_keep_all_turns(spark):
     rows = [(1, i, "assistant" if i % 2 else "user", f"t{i}") for i in range(37)] + [(1, 5, None, None)]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
