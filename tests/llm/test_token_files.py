@@ -58,6 +58,19 @@ def test_files_give_back_every_document_in_order(spark, scratch, monkeypatch, na
     assert read(spark, f"{scratch}/out") == expected(sorted(rows, key=lambda r: r[0]), tokenizer(name))
 
 
+def test_pieces_of_texts_are_remembered_and_give_the_same_ids():
+    with open(tokenizer(), encoding="utf-8") as file:
+        encoder, direct = token_files.Encoder(file.read()), Tokenizer.from_file(tokenizer())
+    direct.encode_special_tokens = True
+    encoder.encode("ab, ab. (ab) ab, ab.")
+    assert set(encoder) == {"ab", " ab", ",", ".", " (", ")"}
+    rng = np.random.default_rng(2)
+    signs = [*"aabbe  \n\t\r\x0b\x1c\x1f\x85\xa0'stmd.,-12²¼ªéßǅʰ", "'", "'", "'ll", "'re", "'ve", "<|endoftext|>", "\0"]
+    for more in ([], [*"東я—🙂\u0301٣"], [*"я\u3000\u2003\u2028\u200b"]):
+        for text in ("".join(rng.choice([*signs, *more], 12)) for _ in range(4000)):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == direct.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_missing_and_repeated_ids(spark, scratch):
     rows = [(None, "none"), (7, "seven"), (7, "seven"), (-1, "below"), (None, "none")]
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/out", tokenizer())
